@@ -122,3 +122,59 @@ def points_table(spark: SparkSession, root: str, season: int = standings.CURRENT
 
 def run_rate_table(spark: SparkSession, root: str, season: int = standings.CURRENT_SEASON) -> DataFrame:
     return standings.run_rate_table(build_for(spark, root).team_history, season)
+
+
+# ---------------------------------------------------------------- feeds and info files
+
+
+def ingest_schedule_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Current fixture row per match from the saved feeds (invalid feeds are quarantined)."""
+    return build_for(spark, root).schedule
+
+
+def upcoming_fixtures(spark: SparkSession, root: str, season: int = 2026, as_of: str = "2026-05-10") -> DataFrame:
+    from scorebook.sources import schedule
+
+    return schedule.upcoming_fixtures(build_for(spark, root).schedule, season, as_of)
+
+
+def ingest_info_csv(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.sources import info_files
+
+    return info_files.match_info(build_for(spark, root).table("info_csv"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def season_quality(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import quality
+
+    b = build_for(spark, root)
+    return quality.season_quality(b.match_docs, b.aliases)
+
+
+def missingness(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import quality
+
+    return quality.missingness(build_for(spark, root).match_table)
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import quality
+
+    b = build_for(spark, root)
+    return quality.quality_summary(b.match_docs, b.match_table)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import quality
+
+    return quality.late_arrivals(build_for(spark, root).store)
+
+
+def schedule_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import quality
+
+    b = build_for(spark, root)
+    return quality.schedule_reconciliation(b.schedule, b.headers)

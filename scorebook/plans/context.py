@@ -153,3 +153,17 @@ class LeagueBuild:
     def elo(self) -> DataFrame:
         rated = ratings.elo_inputs(self.history_matches, self.home)
         return cut_lineage(ratings.elo_ratings(rated))
+
+    # Schedule feeds.
+    @cached_property
+    def schedule(self) -> DataFrame:
+        from scorebook.sources import schedule
+
+        records = schedule.schedule_records(self.table("schedule_feed"), self.aliases)
+        return cut_lineage(schedule.current_schedule(records))
+
+    @cached_property
+    def fixtures(self) -> DataFrame:
+        from scorebook.sources import schedule
+
+        return schedule.upcoming_fixtures(self.schedule)
