@@ -178,3 +178,70 @@ def schedule_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
     b = build_for(spark, root)
     return quality.schedule_reconciliation(b.schedule, b.headers)
+
+
+# ---------------------------------------------------------------- players
+
+
+def _side_key(df: DataFrame, *extra: str) -> DataFrame:
+    return df.dropDuplicates(["league_id", "match_id", "team", *extra])
+
+
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import players
+
+    return players.player_history(build_for(spark, root).career)
+
+
+def batting_form(spark: SparkSession, root: str) -> DataFrame:
+    f = build_for(spark, root).history_player_form
+    return _side_key(f.select("league_id", "match_id", "team", "player_id", "batting_form", "batting_matchup"),
+                     "player_id")
+
+
+def bowling_form(spark: SparkSession, root: str) -> DataFrame:
+    f = build_for(spark, root).history_player_form
+    return _side_key(f.select("league_id", "match_id", "team", "player_id", "bowling_form", "bowling_matchup"),
+                     "player_id")
+
+
+def top_batters(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import players
+
+    return players.top_batters(build_for(spark, root).history_player_form).select(
+        "league_id", "match_id", "team", "rank", "player_id")
+
+
+def top_bowlers(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import players
+
+    return players.top_bowlers(build_for(spark, root).history_player_form).select(
+        "league_id", "match_id", "team", "rank", "player_id")
+
+
+def lineup_strength(spark: SparkSession, root: str) -> DataFrame:
+    b = build_for(spark, root)
+    return b.strength.join(b.history_matches.select("league_id", "match_id"), ["league_id", "match_id"], "left_semi")
+
+
+def probable_lineup(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).probable_lineups.select("league_id", "match_id", "team", "rank", "player_id", "score")
+
+
+# ---------------------------------------------------------------- feature rows
+
+
+def team_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).snapshots
+
+
+def matchup_features(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).matchup_features
+
+
+def training_set(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).training_set
+
+
+def fixture_features(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).fixture_features

@@ -167,3 +167,125 @@ class LeagueBuild:
         from scorebook.sources import schedule
 
         return schedule.upcoming_fixtures(self.schedule)
+
+    # Player level.
+    @cached_property
+    def dated_matches(self) -> DataFrame:
+        """Dated matches with both lineups listed: the matches that can get feature rows."""
+        from pyspark.sql import functions as F
+
+        teams = self.lineups.select("league_id", "match_id", "team").distinct()
+        ta = teams.select("league_id", "match_id", F.col("team").alias("team_a"))
+        tb = teams.select("league_id", "match_id", F.col("team").alias("team_b"))
+        return (
+            self.sides.where(F.col("date").isNotNull())
+            .join(ta, ["league_id", "match_id", "team_a"], "left_semi")
+            .join(tb, ["league_id", "match_id", "team_b"], "left_semi")
+        )
+
+    @cached_property
+    def career(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return cut_lineage(players.career_events(
+            self.history_matches, self.lineups, self.batting_cards, self.bowling_cards, self.batting_order))
+
+    @cached_property
+    def batting_states(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return cut_lineage(players.batting_states(self.history_matches, self.batting_cards))
+
+    @cached_property
+    def bowling_states(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return cut_lineage(players.bowling_states(self.history_matches, self.bowling_cards))
+
+    @cached_property
+    def player_form(self) -> DataFrame:
+        """Form of every lineup player of every dated match, before that match."""
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import players
+
+        dated = self.sides.where(F.col("date").isNotNull())
+        probes = players.match_probes(dated, self.lineups)
+        return cut_lineage(players.player_form(probes, self.career, self.batting_states, self.bowling_states))
+
+    @cached_property
+    def history_player_form(self) -> DataFrame:
+        return self.player_form.join(
+            self.history_matches.select("league_id", "match_id"), ["league_id", "match_id"], "left_semi")
+
+    @cached_property
+    def strength(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return cut_lineage(players.lineup_strength(self.player_form))
+
+    # Feature rows.
+    @cached_property
+    def team_states(self) -> DataFrame:
+        from scorebook.operators import features
+
+        return cut_lineage(features.team_states(self.team_history, self.elo))
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        from scorebook.operators import features
+
+        probes = features.side_probes(self.dated_matches)
+        return cut_lineage(features.team_snapshots(probes, self.team_states, self.strength, self.home_grounds))
+
+    @cached_property
+    def matchup_features(self) -> DataFrame:
+        from scorebook.operators import features
+
+        pairs = features.mirrored_pairs(self.dated_matches)
+        return cut_lineage(features.matchup_rows(pairs, self.snapshots, self.venue_profiles))
+
+    @cached_property
+    def training_set(self) -> DataFrame:
+        return self.matchup_features.where("label IS NOT NULL")
+
+    # Fixtures.
+    @cached_property
+    def lineup_states(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return players.lineup_states(self.history_matches, self.lineups)
+
+    @cached_property
+    def probable_lineups(self) -> DataFrame:
+        from scorebook.operators import players
+
+        return cut_lineage(players.probable_lineup(self.fixtures, self.lineup_states, self.lineups))
+
+    def fixture_rows(self, fixtures: DataFrame, probable: DataFrame) -> DataFrame:
+        """41-column rows for fixtures whose sides both have a probable lineup."""
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import features, players
+
+        fx = fixtures.select(
+            "league_id", "match_id", F.col("match_date").alias("date"), "season", "venue", "team_a", "team_b")
+        have = probable.select("league_id", "match_id", "team").distinct()
+        fx = fx.join(have.withColumnRenamed("team", "team_a"), ["league_id", "match_id", "team_a"], "left_semi").join(
+            have.withColumnRenamed("team", "team_b"), ["league_id", "match_id", "team_b"], "left_semi")
+        sides = features.side_probes(fx, fx=1)
+        pprobes = sides.join(
+            probable.select("league_id", "match_id", "team", (F.col("rank") - 1).alias("slot"), "player_id"),
+            ["league_id", "match_id", "team"],
+        ).select("league_id", "match_id", "date", "venue", "team", "opponent", "slot", "player_id", "_fx")
+        form = players.player_form(pprobes, self.career, self.batting_states, self.bowling_states)
+        strength = players.lineup_strength(form)
+        snaps = features.team_snapshots(sides, self.team_states, strength, self.home_grounds)
+        pairs = fx.select(
+            "league_id", "match_id", "date", "season", "venue", "team_a", "team_b",
+            F.lit(0).alias("is_playoff"), F.lit(None).cast("int").alias("label"))
+        return features.matchup_rows(pairs, snaps, self.venue_profiles)
+
+    @cached_property
+    def fixture_features(self) -> DataFrame:
+        return cut_lineage(self.fixture_rows(self.fixtures, self.probable_lineups))
