@@ -245,3 +245,85 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:
     return build_for(spark, root).fixture_features
+
+
+# ---------------------------------------------------------------- model preparation
+
+ROW_KEY = ["league_id", "match_id", "team_a"]
+
+
+def feature_audit(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import modeling
+
+    return modeling.feature_audit(build_for(spark, root).feature_registry)
+
+
+def interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import modeling
+
+    return modeling.interaction_features(build_for(spark, root).training_set).select(
+        *ROW_KEY, *modeling.INTERACTION_COLUMNS)
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).split.select(*ROW_KEY, "season", "role")
+
+
+def recency_weights(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import modeling
+
+    train = build_for(spark, root).split.where(F.col("role") == "train")
+    return modeling.recency_weights(train).select(*ROW_KEY, "season", "weight")
+
+
+def impute_standardize(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import modeling
+
+    b = build_for(spark, root)
+    cols = modeling.numeric_feature_columns(b.training_set)
+    stats = modeling.scaling_stats(b.split.where(F.col("role") == "train"), cols)
+    return modeling.impute_standardize_long(b.training_set, stats, cols)
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).baselines
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.classification_metrics(build_for(spark, root).baselines)
+
+
+def probability_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.probability_metrics(build_for(spark, root).baselines)
+
+
+def calibration_error(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.calibration_error(build_for(spark, root).baselines)
+
+
+def fixture_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.fixture_accuracy(build_for(spark, root).baselines)
+
+
+def candidate_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    metrics = evaluation.season_metrics(build_for(spark, root).baselines)
+    return evaluation.candidate_leaderboard(metrics)
+
+
+def confidence_tiers(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.confidence_tiers(build_for(spark, root).baselines)

@@ -289,3 +289,16 @@ class LeagueBuild:
     @cached_property
     def fixture_features(self) -> DataFrame:
         return cut_lineage(self.fixture_rows(self.fixtures, self.probable_lineups))
+
+    # Model preparation.
+    @cached_property
+    def split(self) -> DataFrame:
+        from scorebook.operators import modeling
+
+        return cut_lineage(modeling.temporal_split(self.training_set))
+
+    @cached_property
+    def baselines(self) -> DataFrame:
+        from scorebook.operators import evaluation
+
+        return cut_lineage(evaluation.baseline_predictions(self.training_set))
