@@ -327,3 +327,39 @@ def confidence_tiers(spark: SparkSession, root: str) -> DataFrame:
     from scorebook.operators import evaluation
 
     return evaluation.confidence_tiers(build_for(spark, root).baselines)
+
+
+# ---------------------------------------------------------------- models
+
+
+def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import models
+
+    b = build_for(spark, root)
+    enc = b.encoding
+    names = models.position_names(enc)
+    long = b.encoded.select(*ROW_KEY, F.posexplode("x").alias("position", "value"))
+    return long.join(names, ["league_id", "position"]).where(F.col("name") != "intercept").select(
+        *ROW_KEY, F.col("position").cast("int"), "name", "value")
+
+
+def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import models
+
+    b = build_for(spark, root)
+    return models.predict(b.logistic_model, b.encoded).select(*ROW_KEY, "p")
+
+
+def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import models
+
+    b = build_for(spark, root)
+    return models.predict_trees(b.forest_model, b.encoded).select(*ROW_KEY, "p")
+
+
+def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import models
+
+    b = build_for(spark, root)
+    x = models.encode(b.training_set, b.live_encoding)
+    return models.predict_trees(b.explainer_model, x).select(*ROW_KEY, "p")

@@ -302,3 +302,83 @@ class LeagueBuild:
         from scorebook.operators import evaluation
 
         return cut_lineage(evaluation.baseline_predictions(self.training_set))
+
+    # Models.
+    @cached_property
+    def numeric_features(self) -> list[str]:
+        """Numeric columns admitted by the pre-match feature set, in registry order."""
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import modeling
+
+        audit = modeling.feature_audit(self.feature_registry, ["prematch_core"])
+        order = [r["column"] for r in self.feature_registry.select("column").collect()]
+        allowed = {r["column"] for r in audit.where(F.col("allowed")).select("column").collect()}
+        dtypes = dict(self.training_set.dtypes)
+        return [c for c in order if c in allowed and dtypes.get(c) in ("double", "int", "bigint", "float")]
+
+    def weighted_role(self, role: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import modeling
+
+        return modeling.recency_weights(self.split.where(F.col("role") == role))
+
+    @cached_property
+    def encoding(self):
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import models
+
+        return models.fit_encoding(self.split.where(F.col("role") == "train"), self.numeric_features)
+
+    @cached_property
+    def live_encoding(self):
+        from pyspark.sql import functions as F
+
+        from scorebook.operators import models
+
+        return models.fit_encoding(self.split.where(F.col("role") == "live"), self.numeric_features)
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """Every training-set row encoded with the train-window statistics."""
+        from scorebook.operators import models
+
+        return cut_lineage(models.encode(self.training_set, self.encoding))
+
+    @cached_property
+    def logistic_model(self):
+        from scorebook.operators import models
+
+        train = models.encode(self.weighted_role("train"), self.encoding)
+        return models.fit_block_logistic(train, penalty="l1", c=0.1)
+
+    @cached_property
+    def live_logistic_model(self):
+        from scorebook.operators import models
+
+        live = models.encode(self.weighted_role("live"), self.live_encoding)
+        return models.fit_block_logistic(live, penalty="l1", c=0.1)
+
+    @cached_property
+    def forest_model(self):
+        from scorebook.operators import models
+
+        train = models.encode(self.weighted_role("train"), self.encoding)
+        return models.fit_pooled_trees(train, "forest", trees=300, depth=2, min_leaf=8)
+
+    @cached_property
+    def explainer_model(self):
+        from scorebook.operators import models
+
+        live = models.encode(self.weighted_role("live"), self.live_encoding)
+        return models.fit_pooled_trees(live, "boosted", rounds=180, depth=4, rate=0.05, sample=0.9)
+
+    @cached_property
+    def fixture_predictions(self) -> DataFrame:
+        """Live-model probabilities for every fixture with features."""
+        from scorebook.operators import models
+
+        x = models.encode(self.fixture_features, self.live_encoding)
+        return cut_lineage(models.predict(self.live_logistic_model, x))
