@@ -363,3 +363,23 @@ def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
     b = build_for(spark, root)
     x = models.encode(b.training_set, b.live_encoding)
     return models.predict_trees(b.explainer_model, x).select(*ROW_KEY, "p")
+
+
+# ---------------------------------------------------------------- projection
+
+
+def scenario_standings(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).scenarios
+
+
+def playoff_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return build_for(spark, root).champions
+
+
+def title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Top-four and title chances from simulated runs; leagues under four teams are left out."""
+    from scorebook.operators import projection
+
+    b = build_for(spark, root)
+    eligible = b.scenarios.join(projection.small_leagues(b.standings), "league_id", "left_anti")
+    return projection.title_odds(eligible, b.champions)

@@ -382,3 +382,29 @@ class LeagueBuild:
 
         x = models.encode(self.fixture_features, self.live_encoding)
         return cut_lineage(models.predict(self.live_logistic_model, x))
+
+    # Projection.
+    @cached_property
+    def ratings(self) -> DataFrame:
+        from scorebook.operators import projection
+
+        return cut_lineage(projection.final_ratings(self.elo, self.team_history))
+
+    @cached_property
+    def standings(self) -> DataFrame:
+        from scorebook.operators import standings
+
+        return cut_lineage(standings.points_table(self.match_table))
+
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        from scorebook.operators import projection
+
+        preds = projection.rating_predictions(self.fixtures, self.ratings)
+        return cut_lineage(projection.scenario_standings(self.standings, preds))
+
+    @cached_property
+    def champions(self) -> DataFrame:
+        from scorebook.operators import projection
+
+        return cut_lineage(projection.playoff_outcomes(self.scenarios, self.ratings))
