@@ -383,3 +383,64 @@ def title_odds(spark: SparkSession, root: str) -> DataFrame:
     b = build_for(spark, root)
     eligible = b.scenarios.join(projection.small_leagues(b.standings), "league_id", "left_anti")
     return projection.title_odds(eligible, b.champions)
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def train_and_validate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on the train window, score the validation season, refit live models and save them all."""
+    import json
+
+    from scorebook.operators import models
+    from scorebook.session import output_dir, publish
+
+    b = build_for(spark, root)
+    out = out_dir or output_dir(spark, "models")
+    valid = b.encoded.where(F.col("season") == 2025)
+    pred = models.predict(b.logistic_model, valid).select(
+        *ROW_KEY, "team_b", "season", "label", "p",
+        (F.col("p") >= 0.5).cast("int").alias("predicted_label"))
+    ranges = b.split.groupBy("league_id", "role").agg(F.min("season").alias("first_season"),
+                                                      F.max("season").alias("last_season"))
+    manifest = {
+        "numeric_features": b.numeric_features,
+        "categorical_features": ["venue", "team_a", "team_b"],
+        "primary": {"model": "logistic", "penalty": "l1", "C": 0.1, "role": "train"},
+        "live": {"model": "logistic", "penalty": "l1", "C": 0.1, "role": "live"},
+        "explainer": {"model": "boosted", "rounds": 180, "depth": 4, "rate": 0.05, "sample": 0.9, "role": "live"},
+        "training_ranges": f"{out}/training_ranges",
+    }
+    models.save_models(out, {"live_logistic": b.live_logistic_model, "explainer": b.explainer_model,
+                             "primary_logistic": b.logistic_model}, manifest)
+    publish(ranges, f"{out}/training_ranges")
+    json.dumps(manifest)
+    return publish(pred, f"{out}/validation_predictions")
+
+
+def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Live-model win probabilities, predicted winner, confidence and tier per upcoming fixture."""
+    from scorebook.operators.evaluation import confidence_tier
+    from scorebook.session import output_dir, publish
+
+    b = build_for(spark, root)
+    p = b.fixture_predictions
+    conf = F.greatest(F.col("p"), 1 - F.col("p"))
+    scored = p.select(
+        "league_id", "match_id", "date", "team_a", "team_b", "venue",
+        F.col("p").alias("p_a"), (1 - F.col("p")).alias("p_b"),
+        F.when(F.col("p") >= 0.5, F.col("team_a")).otherwise(F.col("team_b")).alias("predicted_winner"),
+        conf.alias("confidence"), confidence_tier(conf).alias("tier"),
+    )
+    return publish(scored, output_dir(spark, "fixture_predictions"))
+
+
+def linear_contributions(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import explain, models
+
+    b = build_for(spark, root)
+    enc = b.live_encoding
+    x = models.encode(b.fixture_features, enc)
+    coef = models.block_coefficients(b.live_logistic_model, enc.width).select(
+        F.col("_block").cast("bigint").alias("league_id"), "position", "coefficient")
+    return explain.linear_contributions(x, coef, models.position_names(enc))

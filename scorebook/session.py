@@ -49,3 +49,18 @@ def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and return the reloaded frame."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A folder for published tables and models under the shared checkpoint folder."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/outputs/{name}"
+
+
+def publish(df, path: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path)
