@@ -77,27 +77,29 @@ def fit_encoding(train: DataFrame, numeric: Sequence[str], block: Sequence[str]
 
 
 def encode(rows: DataFrame, enc: Encoding) -> DataFrame:
-    """Adds ``x``: the encoded array of width ``enc.width`` (intercept slot last)."""
-    out = rows
+    """Adds ``x``: the encoded array of width ``enc.width`` (intercept slot last).
+
+    The block's statistics and vocabularies travel as maps in one small row
+    per block, so encoding is a single join whatever the number of columns.
+    """
+    stats = enc.stats.groupBy(*enc.block).agg(F.map_from_entries(F.collect_list(F.struct(
+        F.col("column"), F.struct("median", "mean", "scale")))).alias("_stats"))
+    vocab = enc.vocab.groupBy(*enc.block).agg(*[
+        F.map_from_entries(F.collect_list(F.when(F.col("column") == c, F.struct("value", "idx")))).alias(f"_voc_{c}")
+        for c in CATEGORICAL_COLUMNS])
+    out = rows.join(stats, enc.block, "left").join(vocab, enc.block, "left")
+    num = []
     for c in enc.numeric:
-        s = enc.stats.where(F.col("column") == c).select(
-            *enc.block, F.col("median").alias(f"_md_{c}"), F.col("mean").alias(f"_mn_{c}"),
-            F.col("scale").alias(f"_sc_{c}"))
-        out = out.join(s, enc.block, "left")
-    num = [((F.coalesce(F.col(c).cast("double"), F.col(f"_md_{c}")) - F.col(f"_mn_{c}")) / F.col(f"_sc_{c}"))
-           for c in enc.numeric]
-    for c in CATEGORICAL_COLUMNS:
-        v = enc.vocab.where(F.col("column") == c).select(*enc.block, F.col("value").alias(c),
-                                                          F.col("idx").alias(f"_i_{c}"))
-        out = out.join(v, [*enc.block, c], "left")
-    parts = [F.array(*[F.coalesce(x, F.lit(0.0)) for x in num])]
+        st = F.col("_stats")[c]
+        num.append(F.coalesce((F.coalesce(F.col(c).cast("double"), st["median"]) - st["mean"]) / st["scale"],
+                              F.lit(0.0)))
+    parts = [F.array(*num)]
     for c in CATEGORICAL_COLUMNS:
         n = enc.widths[c]
         if n:
-            parts.append(_one_hot(F.col(f"_i_{c}"), n))
+            parts.append(_one_hot(F.col(f"_voc_{c}")[F.col(c)], n))
     parts.append(F.array(F.lit(INTERCEPT_SCALE)))
-    drop = [f"_{p}_{c}" for c in enc.numeric for p in ("md", "mn", "sc")] + [f"_i_{c}" for c in CATEGORICAL_COLUMNS]
-    return out.withColumn("x", F.concat(*parts)).drop(*drop)
+    return out.withColumn("x", F.concat(*parts)).drop("_stats", *[f"_voc_{c}" for c in CATEGORICAL_COLUMNS])
 
 
 def _one_hot(idx, n: int):
@@ -122,7 +124,8 @@ def position_names(enc: Encoding) -> DataFrame:
 
 
 def _block_pipeline(block: Sequence[str], penalty: str, c: float, total_weight: float, max_iter: int) -> Pipeline:
-    indexer = StringIndexer(inputCol="_block", outputCol="_block_idx", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol="_block", outputCol="_block_idx", stringOrderType="alphabetAsc",
+                            handleInvalid="skip")
     onehot = OneHotEncoder(inputCols=["_block_idx"], outputCols=["_block_vec"], dropLast=False)
     cross = Interaction(inputCols=["_block_vec", "_xv"], outputCol="features")
     lr = LogisticRegression(

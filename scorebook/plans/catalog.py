@@ -444,3 +444,52 @@ def linear_contributions(spark: SparkSession, root: str) -> DataFrame:
     coef = models.block_coefficients(b.live_logistic_model, enc.width).select(
         F.col("_block").cast("bigint").alias("league_id"), "position", "coefficient")
     return explain.linear_contributions(x, coef, models.position_names(enc))
+
+
+# ---------------------------------------------------------------- backtests
+
+
+def benchmark_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Per league, candidate and holdout season from 2016: models trained on the preceding seasons
+    and one-feature baselines, with accuracy, AUC, Brier, log loss and fixture accuracy."""
+    return build_for(spark, root).walk_forward
+
+
+def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    from scorebook.operators import evaluation
+
+    return evaluation.candidate_leaderboard(build_for(spark, root).walk_forward, candidate="candidate")
+
+
+def quality_gate(spark: SparkSession, root: str, target: float = 0.97) -> DataFrame:
+    from scorebook.operators import backtest, evaluation
+
+    b = build_for(spark, root)
+    board = evaluation.candidate_leaderboard(b.walk_forward, candidate="candidate")
+    return backtest.quality_gate(b.walk_forward, board, "logistic_l1_prematch", 2025, target)
+
+
+def grid_search(spark: SparkSession, root: str, holdout: int = 2025, feature_set: str = "toss_confirmed_xi") -> DataFrame:
+    """Configurations over training windows of 2 to 6 seasons, ranked by holdout accuracy per league.
+
+    Features are the chosen set's numeric columns plus the interaction columns.
+    """
+    from scorebook.operators import backtest, modeling
+
+    b = build_for(spark, root)
+    feats = modeling.interaction_features(b.training_set)
+    cols = tuple(b.feature_set_columns(feature_set)) + tuple(modeling.INTERACTION_COLUMNS)
+    C = backtest.Candidate
+    grid = [
+        C("logistic_l1_c0.1", "logistic", 0, cols, "l1", 0.1),
+        C("logistic_l1_c0.05", "logistic", 0, cols, "l1", 0.05),
+        C("logistic_l1_c0.2", "logistic", 0, cols, "l1", 0.2),
+        C("logistic_l2_c0.5", "logistic", 0, cols, "l2", 0.5),
+        C("forest_300_d4_l8", "forest", 0, cols, params={"trees": 300, "depth": 4, "min_leaf": 8}),
+        C("forest_500_d3_l12", "forest", 0, cols, params={"trees": 500, "depth": 3, "min_leaf": 12}),
+        C("extra_forest_400_d3_l10", "forest", 0, cols,
+          params={"trees": 400, "depth": 3, "min_leaf": 10, "bootstrap": False}),
+        C("boosted_150_d2_r0.03", "boosted", 0, cols,
+          params={"rounds": 150, "depth": 2, "rate": 0.03, "sample": 0.8, "min_leaf": 10}),
+    ]
+    return backtest.grid_search(feats, grid, holdout, windows=range(2, 7))

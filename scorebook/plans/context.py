@@ -307,11 +307,19 @@ class LeagueBuild:
     @cached_property
     def numeric_features(self) -> list[str]:
         """Numeric columns admitted by the pre-match feature set, in registry order."""
+        return self.feature_set_columns("prematch_core")
+
+    @cached_property
+    def toss_numeric_features(self) -> list[str]:
+        """Numeric columns admitted once the toss and lineups are known."""
+        return self.feature_set_columns("toss_confirmed_xi")
+
+    def feature_set_columns(self, feature_set: str) -> list[str]:
         from pyspark.sql import functions as F
 
         from scorebook.operators import modeling
 
-        audit = modeling.feature_audit(self.feature_registry, ["prematch_core"])
+        audit = modeling.feature_audit(self.feature_registry, [feature_set])
         order = [r["column"] for r in self.feature_registry.select("column").collect()]
         allowed = {r["column"] for r in audit.where(F.col("allowed")).select("column").collect()}
         dtypes = dict(self.training_set.dtypes)
@@ -408,3 +416,21 @@ class LeagueBuild:
         from scorebook.operators import projection
 
         return cut_lineage(projection.playoff_outcomes(self.scenarios, self.ratings))
+
+    # Backtests.
+    def candidates(self):
+        from scorebook.operators.backtest import Candidate
+
+        out = []
+        for tag, cols in (("prematch", self.numeric_features), ("toss", self.toss_numeric_features)):
+            out.append(Candidate(f"logistic_l1_{tag}", "logistic", 2, tuple(cols), "l1", 0.1))
+            out.append(Candidate(f"logistic_l2_{tag}", "logistic", 5, tuple(cols), "l2", 0.05))
+            out.append(Candidate(f"forest_{tag}", "forest", 2, tuple(cols),
+                                 params={"trees": 300, "depth": 2, "min_leaf": 8}))
+        return out
+
+    @cached_property
+    def walk_forward(self) -> DataFrame:
+        from scorebook.operators import backtest
+
+        return cut_lineage(backtest.walk_forward(self.training_set, self.candidates(), self.baselines))
