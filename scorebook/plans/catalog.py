@@ -493,3 +493,136 @@ def grid_search(spark: SparkSession, root: str, holdout: int = 2025, feature_set
           params={"rounds": 150, "depth": 2, "rate": 0.03, "sample": 0.8, "min_leaf": 10}),
     ]
     return backtest.grid_search(feats, grid, holdout, windows=range(2, 7))
+
+
+# ---------------------------------------------------------------- matchups and whole runs
+
+# Venue of the season's final: the fixed fallback ground for a team without a listed home ground.
+FINAL_VENUE = "Narendra Modi Stadium"
+# Day on which the matchup matrix builds its feature rows: the first playoff day.
+PLAYOFF_DATE = "2026-05-26"
+
+
+def matchup_matrix(spark: SparkSession, root: str, season: int = standings.CURRENT_SEASON,
+                   on: str = PLAYOFF_DATE, final_venue: str = FINAL_VENUE) -> DataFrame:
+    """Live-model probability that ``team_a`` beats ``team_b`` at ``team_a``'s first home ground.
+
+    Every ordered pair of a league's standings teams becomes a one-off
+    fixture on ``on``; its probable lineups and feature row are built as for
+    any fixture and scored by the live model.  Pairs without a feature row
+    get 0.5.  Pairs are an equi-join on league, so the work per league grows
+    with its number of teams squared, a small fixed number.
+    """
+    from scorebook.operators import models, players
+
+    b = build_for(spark, root)
+    teams = standings.points_table(b.match_table, season).select("league_id", "team")
+    home = b.home_grounds.groupBy("team").agg(F.min("venue").alias("home"))
+    a = teams.join(home, "team", "left").select(
+        "league_id", F.col("team").alias("team_a"), F.coalesce("home", F.lit(final_venue)).alias("venue"))
+    pairs = a.join(teams.withColumnRenamed("team", "team_b"), "league_id").where(F.col("team_a") != F.col("team_b"))
+    fx = pairs.select(
+        "league_id", F.concat_ws("|", F.lit("matrix"), "team_a", "team_b").alias("match_id"),
+        F.to_date(F.lit(on)).alias("match_date"), F.lit(season).alias("season"), "team_a", "team_b", "venue",
+        F.lit(None).cast("string").alias("city"), F.lit(None).cast("double").alias("match_number"))
+    probable = players.probable_lineup(fx, b.lineup_states, b.lineups)
+    rows = b.fixture_rows(fx, probable)
+    scored = models.predict(b.live_logistic_model, models.encode(rows, b.live_encoding)).select(
+        "league_id", "match_id", "p")
+    return fx.join(scored, ["league_id", "match_id"], "left").select(
+        F.col("league_id").cast("bigint").alias("league_id"), "team_a", "team_b", "venue",
+        F.coalesce(F.col("p"), F.lit(0.5)).alias("p"))
+
+
+def validation_predictions(spark: SparkSession, root: str, season: int = 2025) -> DataFrame:
+    """Primary-model probabilities for the validation season's feature rows."""
+    from scorebook.operators import models
+
+    b = build_for(spark, root)
+    valid = b.encoded.where(F.col("season") == season)
+    return models.predict(b.logistic_model, valid).select(*ROW_KEY, "team_b", "season", "label", "p")
+
+
+def build_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Documents to published tables: the mirrored training feature table, the match table
+    and the data-quality reports, each partitioned by league.  Returns one summary row per league."""
+    from scorebook.operators import quality
+    from scorebook.session import output_dir, publish
+
+    b = build_for(spark, root)
+    out = out_dir or output_dir(spark, "dataset")
+    features = publish(b.training_set, f"{out}/training_set", ["league_id"])
+    table = publish(b.match_table, f"{out}/match_table", ["league_id"])
+    summary = publish(quality.quality_summary(b.match_docs, b.match_table), f"{out}/quality_summary")
+    missing = publish(quality.missingness(b.match_table), f"{out}/missingness")
+    feature_cols = [c for c in features.columns if c not in ("league_id",)]
+    per_league = features.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("feature_rows"),
+        F.count_distinct("match_id").alias("labelled_matches"),
+        F.sum(sum((F.col(c).isNull().cast("int") for c in feature_cols), F.lit(0))).alias("missing_feature_values"),
+        F.min("season").alias("first_season"), F.max("season").alias("last_season"),
+    )
+    matches = table.groupBy("league_id").agg(F.count(F.lit(1)).alias("matches"))
+    worst = missing.groupBy("league_id").agg(F.max("missing_rate").alias("max_missing_rate"))
+    return (summary.join(matches, "league_id", "left").join(per_league, "league_id", "left")
+            .join(worst, "league_id", "left").withColumn("output_dir", F.lit(out)))
+
+
+def predict_upcoming(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train on history, featurise and score upcoming fixtures, explain them, and publish
+    standings and title odds.  Returns one summary row per league."""
+    from scorebook.session import output_dir, publish
+
+    b = build_for(spark, root)
+    out = out_dir or output_dir(spark, "forecast")
+    models_run = train_and_validate(spark, root, f"{out}/models")
+    preds = publish(score_fixtures(spark, root), f"{out}/fixture_predictions", ["league_id"])
+    reasons = publish(linear_contributions(spark, root), f"{out}/explanations", ["league_id"])
+    table = publish(b.standings, f"{out}/standings", ["league_id"])
+    odds = publish(title_odds(spark, root), f"{out}/title_odds", ["league_id"])
+    valid = models_run.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("validation_rows"),
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("validation_accuracy"))
+    fx = preds.groupBy("league_id").agg(F.count(F.lit(1)).alias("fixtures_scored"),
+                                         F.avg("confidence").alias("mean_confidence"))
+    explained = reasons.groupBy("league_id").agg(F.count_distinct("match_id").alias("fixtures_explained"))
+    teams = table.groupBy("league_id").agg(F.count(F.lit(1)).alias("standings_teams"))
+    fav = odds.groupBy("league_id").agg(
+        F.max_by("team", F.struct("champion_probability", F.col("team"))).alias("favourite"),
+        F.max("champion_probability").alias("favourite_title_odds"))
+    return (teams.join(valid, "league_id", "full").join(fx, "league_id", "full")
+            .join(explained, "league_id", "full").join(fav, "league_id", "full")
+            .withColumn("output_dir", F.lit(out)))
+
+
+def forecast_digest(spark: SparkSession, root: str, next_fixtures: int = 10, top_teams: int = 10) -> DataFrame:
+    """One report row per league: validation metrics, the next fixtures with their forecasts
+    and the highest title odds (both lists bounded by their parameters)."""
+    from pyspark.sql import Window
+
+    from scorebook.operators import evaluation
+
+    vp = validation_predictions(spark, root).where(F.col("p").isNotNull())
+    by = ("league_id",)
+    metrics = (evaluation.classification_metrics(vp, by).join(evaluation.probability_metrics(vp, by), list(by))
+               .join(evaluation.fixture_accuracy(vp, by), list(by), "left"))
+    mcols = [c for c in metrics.columns if c != "league_id"]
+    metrics = metrics.select("league_id", F.struct(*mcols).alias("validation"))
+    b = build_for(spark, root)
+    p = b.fixture_predictions
+    wf = Window.partitionBy("league_id").orderBy("date", "match_id")
+    nxt = (p.withColumn("_n", F.row_number().over(wf)).where(F.col("_n") <= next_fixtures)
+           .groupBy("league_id").agg(F.sort_array(F.collect_list(F.struct(
+               F.col("_n").alias("order"), "date", "match_id", "team_a", "team_b", "venue",
+               F.col("p").alias("p_a"),
+               F.when(F.col("p") >= 0.5, F.col("team_a")).otherwise(F.col("team_b")).alias("predicted_winner"),
+           ))).alias("next_fixtures")))
+    odds = title_odds(spark, root)
+    wo = Window.partitionBy("league_id").orderBy(F.col("champion_probability").desc(), F.col("team"))
+    top = (odds.withColumn("_n", F.row_number().over(wo)).where(F.col("_n") <= top_teams)
+           .groupBy("league_id").agg(F.sort_array(F.collect_list(F.struct(
+               F.col("_n").alias("rank"), "team", "top4_probability", "champion_probability"))).alias("title_odds")))
+    leagues = b.standings.select("league_id").distinct()
+    return (leagues.join(metrics, "league_id", "left").join(nxt, "league_id", "left")
+            .join(top, "league_id", "left").select(F.col("league_id").cast("bigint").alias("league_id"),
+                                                   "validation", "next_fixtures", "title_odds"))

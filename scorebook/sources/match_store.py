@@ -73,3 +73,99 @@ def store_report(match_docs: DataFrame, store: DataFrame) -> DataFrame:
         (F.col("landed_rows") - F.col("distinct_versions")).alias("dropped_copies"),
         (F.col("distinct_versions") - F.col("kept_rows")).alias("dropped_superseded"),
     )
+
+
+# ---------------------------------------------------------------- updatable store
+#
+# The persisted store keeps, per match, the latest document and a small set of
+# landings: one ``(batch, landed_at, rows)`` entry per batch that brought the
+# match.  Merging takes the latest document by ``landed_at`` and the set union
+# of landings, so merging a batch twice changes nothing and batches merge in
+# any order.  The table is partitioned by league and match year, so a merge
+# rewrites only the partitions its batch touches.
+
+LANDING = "struct<batch:string,landed_at:timestamp_ntz,rows:bigint>"
+PARTITIONS = ("league_id", "match_year")
+
+
+def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
+    """Reduce one batch of landed rows to store rows tagged with ``batch_id``."""
+    landings = (
+        batch.withColumn("match_id", match_id_from_file("file_name"))
+        .groupBy("league_id", "match_id", "landed_at")
+        .agg(
+            F.any_value(F.struct("file_name", "landed_at", "info", "innings")).alias("doc"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    )
+    return (
+        landings.groupBy("league_id", "match_id")
+        .agg(
+            F.max_by("doc", "landed_at").alias("doc"),
+            F.collect_list(F.struct(F.lit(batch_id).alias("batch"), "landed_at", "rows")).alias("landings"),
+        )
+        .select(
+            "league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
+            F.year(parse_loose_date(F.get(F.col("doc.info.dates"), 0))).alias("match_year"),
+            F.col("landings").cast(f"array<{LANDING}>").alias("landings"),
+        )
+    )
+
+
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Collapse store rows of the same match: latest document, union of landings."""
+    return (
+        rows.groupBy("league_id", "match_id")
+        .agg(
+            F.max_by(F.struct("file_name", "landed_at", "info", "innings", "match_year"), "landed_at").alias("doc"),
+            F.array_distinct(F.flatten(F.collect_list("landings"))).alias("landings"),
+        )
+        .select("league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
+                "doc.match_year", F.array_sort("landings").alias("landings"))
+    )
+
+
+def _for_write(rows: DataFrame) -> DataFrame:
+    """Group rows by store partition before writing; adaptive execution merges small
+    partitions and splits a hot league's, so files stay few and tasks even."""
+    return rows.hint("rebalance", *PARTITIONS)
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of landed rows into the store at ``path`` and return the store.
+
+    The first batch creates the store.  Later batches read only the store
+    partitions they touch, merge, cut lineage with a checkpoint (the output
+    replaces its own input) and overwrite just those partitions.
+    """
+    from scorebook.session import cut_lineage
+
+    incoming = cut_lineage(batch_versions(batch, batch_id))
+    if not _exists(spark, path):
+        _for_write(merge_versions(incoming)).write.partitionBy(*PARTITIONS).parquet(path)
+        return spark.read.parquet(path)
+    store = spark.read.parquet(path)
+    touched = incoming.select(*PARTITIONS).distinct()
+    current = store.join(F.broadcast(touched), list(PARTITIONS), "left_semi") if touched.count() <= 100_000 \
+        else store.join(touched, list(PARTITIONS), "left_semi")
+    merged = cut_lineage(merge_versions(current.unionByName(incoming)))
+    (_for_write(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITIONS).parquet(path))
+    return spark.read.parquet(path)
+
+
+def store_state(store: DataFrame) -> DataFrame:
+    """Per stored match: latest landing time, distinct landing times and landed rows."""
+    return store.select(
+        "league_id", "match_id", "landed_at",
+        F.size(F.array_distinct(F.transform("landings", lambda x: x["landed_at"]))).cast("bigint").alias(
+            "version_count"),
+        F.aggregate("landings", F.lit(0).cast("bigint"), lambda acc, x: acc + x["rows"]).alias("copies"),
+    )
