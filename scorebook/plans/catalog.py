@@ -626,3 +626,22 @@ def forecast_digest(spark: SparkSession, root: str, next_fixtures: int = 10, top
     return (leagues.join(metrics, "league_id", "left").join(nxt, "league_id", "left")
             .join(top, "league_id", "left").select(F.col("league_id").cast("bigint").alias("league_id"),
                                                    "validation", "next_fixtures", "title_odds"))
+
+
+def tree_contributions(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Top Shapley contributions of the boosted explainer model for every upcoming fixture.
+
+    Contributions are in log-odds of side A winning: MLlib's boosted trees
+    score ``p = 1 / (1 + exp(-2 m))`` for the ensemble margin ``m``, so
+    margins are doubled; ``base + sum(contributions) = logit(p)``.
+    """
+    from scorebook.operators import models, shapley
+    from scorebook.session import checkpoint_dir
+
+    b = build_for(spark, root)
+    rows = models.encode(b.fixture_features, b.live_encoding)
+    nodes = shapley.node_table(spark, b.explainer_model.stages[-1], checkpoint_dir(spark))
+    explained = shapley.explain_rows(rows, nodes, ("league_id", "match_id", "team_a", "team_b"), scale=2.0, top=top)
+    names = models.position_names(b.live_encoding).select(
+        F.col("league_id").cast(rows.schema["league_id"].dataType).alias("league_id"), "position", "name")
+    return shapley.named_contributions(explained, names, ("league_id", "match_id", "team_a", "team_b"))
