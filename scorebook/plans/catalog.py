@@ -645,3 +645,12 @@ def tree_contributions(spark: SparkSession, root: str, top: int = 5) -> DataFram
     names = models.position_names(b.live_encoding).select(
         F.col("league_id").cast(rows.schema["league_id"].dataType).alias("league_id"), "position", "name")
     return shapley.named_contributions(explained, names, ("league_id", "match_id", "team_a", "team_b"))
+
+
+def fit_stacked(spark: SparkSession, root: str) -> DataFrame:
+    """Stacked model fitted on the training window, scoring every feature row."""
+    from scorebook.operators import models, stacking
+
+    b = build_for(spark, root)
+    train = models.encode(b.weighted_role("train"), b.encoding)
+    return stacking.fit_stacked(train, b.encoded).select(*ROW_KEY, "p")
