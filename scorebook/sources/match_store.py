@@ -81,11 +81,17 @@ def store_report(match_docs: DataFrame, store: DataFrame) -> DataFrame:
 # landings: one ``(batch, landed_at, rows)`` entry per batch that brought the
 # match.  Merging takes the latest document by ``landed_at`` and the set union
 # of landings, so merging a batch twice changes nothing and batches merge in
-# any order.  The table is partitioned by league and match year, so a merge
-# rewrites only the partitions its batch touches.
+# any order.  The table is partitioned by league and a bucket of the match id,
+# so a match never changes partition and a merge rewrites only the partitions
+# its batch touches.
 
 LANDING = "struct<batch:string,landed_at:timestamp_ntz,rows:bigint>"
-PARTITIONS = ("league_id", "match_year")
+PARTITIONS = ("league_id", "bucket")
+STORE_BUCKETS = 64
+
+
+def store_bucket(match_id) -> "F.Column":
+    return F.pmod(F.xxhash64(match_id), F.lit(STORE_BUCKETS)).cast("int")
 
 
 def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
@@ -106,7 +112,7 @@ def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
         )
         .select(
             "league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
-            F.year(parse_loose_date(F.get(F.col("doc.info.dates"), 0))).alias("match_year"),
+            store_bucket(F.col("match_id")).alias("bucket"),
             F.col("landings").cast(f"array<{LANDING}>").alias("landings"),
         )
     )
@@ -117,11 +123,11 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("league_id", "match_id")
         .agg(
-            F.max_by(F.struct("file_name", "landed_at", "info", "innings", "match_year"), "landed_at").alias("doc"),
+            F.max_by(F.struct("file_name", "landed_at", "info", "innings", "bucket"), "landed_at").alias("doc"),
             F.array_distinct(F.flatten(F.collect_list("landings"))).alias("landings"),
         )
         .select("league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
-                "doc.match_year", F.array_sort("landings").alias("landings"))
+                "doc.bucket", F.array_sort("landings").alias("landings"))
     )
 
 
