@@ -654,3 +654,9 @@ def fit_stacked(spark: SparkSession, root: str) -> DataFrame:
     b = build_for(spark, root)
     train = models.encode(b.weighted_role("train"), b.encoding)
     return stacking.fit_stacked(train, b.encoded).select(*ROW_KEY, "p")
+
+
+def store_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per league: landed rows, kept matches, and rows dropped as exact copies or superseded versions."""
+    b = build_for(spark, root)
+    return match_store.store_report(b.match_docs, b.store)
