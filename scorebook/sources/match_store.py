@@ -113,7 +113,7 @@ def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
         .select(
             "league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
             store_bucket(F.col("match_id")).alias("bucket"),
-            F.col("landings").cast(f"array<{LANDING}>").alias("landings"),
+            F.array_sort(F.col("landings").cast(f"array<{LANDING}>")).alias("landings"),
         )
     )
 
@@ -153,14 +153,16 @@ def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame
     """
     from scorebook.session import cut_lineage
 
-    incoming = cut_lineage(batch_versions(batch, batch_id))
+    incoming = batch_versions(batch, batch_id)
     if not _exists(spark, path):
-        _for_write(merge_versions(incoming)).write.partitionBy(*PARTITIONS).parquet(path)
+        _for_write(incoming).write.partitionBy(*PARTITIONS).parquet(path)
         return spark.read.parquet(path)
     store = spark.read.parquet(path)
-    touched = incoming.select(*PARTITIONS).distinct()
-    current = store.join(F.broadcast(touched), list(PARTITIONS), "left_semi") if touched.count() <= 100_000 \
-        else store.join(touched, list(PARTITIONS), "left_semi")
+    # Touched partitions come from two scanned columns, not from the reduced batch.
+    touched = batch.select("league_id", store_bucket(match_id_from_file("file_name")).alias("bucket")).distinct()
+    if touched.count() <= 100_000:
+        touched = F.broadcast(touched)
+    current = store.join(touched, list(PARTITIONS), "left_semi")
     merged = cut_lineage(merge_versions(current.unionByName(incoming)))
     (_for_write(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
