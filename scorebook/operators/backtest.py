@@ -37,8 +37,12 @@ class Candidate:
 def fold_rows(features: DataFrame, window: int, first_holdout: int = FIRST_HOLDOUT,
               last_holdout: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Training rows tagged with each fold they train, and holdout rows tagged with their fold."""
-    last = F.lit(last_holdout) if last_holdout is not None else F.max("season").over(Window.partitionBy("league_id"))
-    f = features.withColumn("_last", last)
+    if last_holdout is not None:
+        f = features.withColumn("_last", F.lit(last_holdout))
+    else:
+        # The latest season per league: a small aggregate joined back, not a window over a whole league.
+        latest = features.groupBy("league_id").agg(F.max("season").alias("_last"))
+        f = features.join(F.broadcast(latest), "league_id")
     train = f.withColumn("fold", F.explode(F.sequence(F.col("season") + 1, F.col("season") + window))).where(
         (F.col("fold") >= first_holdout) & (F.col("fold") <= F.col("_last"))).drop("_last")
     w = Window.partitionBy("league_id", "fold")

@@ -121,13 +121,53 @@ def numeric_feature_columns(features: DataFrame, registry_order: Sequence[str] |
     return cols
 
 
+MEDIAN_ACCURACY = 100_000
+
+
+def exact_medians(long: DataFrame, keys: Sequence[str], x: str = "x",
+                  accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact median of ``x`` per ``keys`` (mean of the two middle values; nulls ignored).
+
+    No group's values are gathered in one place.  ``percentile_approx`` first
+    brackets the middle ranks (its rank error is at most n / accuracy, so a
+    bracket several errors wide on each side holds both middle values); then only
+    the values inside the bracket, as (value, count) pairs, are gathered and
+    the exact middle values are found from the count of values below it.
+    """
+    keys = list(keys)
+    d = 4.0 / accuracy
+    v = F.col(x)
+    bounds = long.where(v.isNotNull()).groupBy(*keys).agg(
+        F.count(v).alias("_n"), F.percentile_approx(v, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy).alias("_b"))
+    j = long.where(v.isNotNull()).join(bounds, keys)
+    lo, hi = F.col("_b")[0], F.col("_b")[1]
+    below = j.groupBy(*keys).agg(F.sum((v < lo).cast("long")).alias("_below"))
+    inside = j.where((v >= lo) & (v <= hi)).groupBy(*keys, x).agg(F.count(F.lit(1)).alias("_c"))
+    window = inside.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col(x).alias("v"), "_c"))).alias("_vals"))
+    t = bounds.join(below, keys).join(window, keys)
+    # 0-based ranks of the two middle values, relative to the first value in the bracket.
+    r1 = F.floor((F.col("_n") - 1) / 2) - F.col("_below")
+    r2 = F.floor(F.col("_n") / 2) - F.col("_below")
+
+    def kth(r):
+        acc = F.aggregate(
+            "_vals", F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("double").alias("hit")),
+            lambda a, e: F.struct(
+                (a["cum"] + e["_c"]).alias("cum"),
+                F.when(a["hit"].isNull() & (a["cum"] + e["_c"] > r), e["v"].cast("double")).otherwise(a["hit"])
+                .alias("hit")))
+        return acc["hit"]
+
+    return t.select(*keys, ((kth(r1) + kth(r2)) / 2.0).alias("median"))
+
+
 def scaling_stats(train: DataFrame, columns: Sequence[str], group: Sequence[str] = ("league_id",)) -> DataFrame:
     """Per group and column: exact training median, then mean and population deviation of filled values."""
     long = train.select(*group, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns
     ])).alias("kv")).select(*group, "kv.column", "kv.x")
-    med = long.groupBy(*group, "column").agg(F.percentile(F.col("x"), 0.5).alias("median"))
-    filled = long.join(med, [*group, "column"]).withColumn("xf", F.coalesce(F.col("x"), F.col("median")))
+    med = exact_medians(long, [*group, "column"])
+    filled = long.join(med, [*group, "column"], "left").withColumn("xf", F.coalesce(F.col("x"), F.col("median")))
     stats = filled.groupBy(*group, "column").agg(
         F.first("median").alias("median"), F.avg("xf").alias("mean"), F.stddev_pop("xf").alias("sd"))
     return stats.withColumn(
