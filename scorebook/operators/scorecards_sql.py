@@ -163,3 +163,133 @@ SELECT r.league_id, r.match_id, COALESCE(a.canonical, r.raw_team) AS team, CAST(
        r.player_name
 FROM rows r LEFT JOIN team_aliases a ON a.alias = r.raw_team
 """
+
+
+def _player_id(name: str) -> str:
+    """SQL for the registry id of ``name`` in the row's ``people`` list, falling back to the name."""
+    return (f"CASE WHEN {name} IS NULL THEN NULL ELSE "
+            f"COALESCE(list_filter(COALESCE(people, []), lambda p: p.name = {name})[1].id, {name}) END")
+
+
+# Every delivery with resolved ids and extras defaulted, numbered in document order per innings.
+DELIVERY_ROWS_CTE = r"""
+dinn AS (
+  SELECT league_id, match_id, info.registry.people AS people, UNNEST(innings) AS inn,
+         generate_subscripts(innings, 1) AS innings_no
+  FROM docs
+),
+dinn2 AS (
+  SELECT i.league_id, i.match_id, i.people, CAST(i.innings_no AS INTEGER) AS innings_no,
+         COALESCE(a.canonical, i.inn.team) AS batting_team, i.inn.overs AS overs
+  FROM dinn i LEFT JOIN team_aliases a ON a.alias = i.inn.team
+),
+dov AS (
+  SELECT league_id, match_id, people, innings_no, batting_team, UNNEST(overs) AS o,
+         generate_subscripts(overs, 1) AS over_pos
+  FROM dinn2
+),
+ddl AS (
+  SELECT league_id, match_id, people, innings_no, batting_team, COALESCE(o.over, 0) AS over, over_pos,
+         UNNEST(o.deliveries) AS d, generate_subscripts(o.deliveries, 1) AS del_pos
+  FROM dov
+),
+drows AS (
+  SELECT league_id, match_id, innings_no, batting_team, CAST(over AS INTEGER) AS over,
+         CAST(row_number() OVER (PARTITION BY league_id, match_id, innings_no ORDER BY over_pos, del_pos)
+              AS INTEGER) AS seq,
+         """ + _player_id("d.batter") + r""" AS batter_id,
+         """ + _player_id("d.non_striker") + r""" AS non_striker_id,
+         """ + _player_id("d.bowler") + r""" AS bowler_id,
+         d.batter AS batter_name,
+         CAST(COALESCE(d.runs.batter, 0) AS INTEGER) AS bat_runs,
+         CAST(COALESCE(d.runs.total, 0) AS INTEGER) AS total_runs,
+         CAST(COALESCE(d.extras.wides, 0) AS INTEGER) AS wides,
+         CAST(COALESCE(d.extras.noballs, 0) AS INTEGER) AS noballs,
+         CAST(COALESCE(d.extras.byes, 0) AS INTEGER) AS byes,
+         CAST(COALESCE(d.extras.legbyes, 0) AS INTEGER) AS legbyes,
+         CAST(COALESCE(len(d.wickets), 0) AS INTEGER) AS n_wickets,
+         """ + _player_id("d.wickets[1].player_out") + r""" AS player_out_id,
+         d.wickets[1].kind AS wicket_kind,
+         d.wickets AS wickets, people
+  FROM ddl
+),
+kept AS (
+  SELECT r.* FROM drows r JOIN tot t USING (league_id, match_id, innings_no)
+)"""
+
+_SCORECARD_WITH = "WITH " + DOCS_CTE + "," + DELIVERIES_CTE + "," + TOTALS_CTE + "," + DELIVERY_ROWS_CTE
+
+DELIVERIES_SQL = _SCORECARD_WITH + r"""
+SELECT league_id, match_id, innings_no, batting_team, over, seq, batter_id, non_striker_id, bowler_id,
+       bat_runs, total_runs, wides, noballs, byes, legbyes, n_wickets, player_out_id, wicket_kind
+FROM drows
+"""
+
+CLASSIFY_DELIVERIES_SQL = _SCORECARD_WITH + r"""
+SELECT league_id, match_id, innings_no, seq,
+       CASE WHEN over < 6 THEN 'pp' WHEN over < 15 THEN 'mid' ELSE 'death' END AS phase,
+       wides = 0 AS faced,
+       wides = 0 AND noballs = 0 AS legal,
+       bat_runs + wides + noballs AS conceded,
+       wides = 0 AND noballs = 0 AND total_runs = 0 AS dot,
+       CAST(len(list_filter(COALESCE(wickets, []), lambda w: w.kind IN
+            ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket'))) AS INTEGER)
+         AS credited_wickets
+FROM drows
+"""
+
+BATTING_ORDER_SQL = _SCORECARD_WITH + r""",
+apps AS (
+  SELECT league_id, match_id, batting_team, batter_id AS player_id, seq * 2 AS k FROM kept
+  WHERE batter_id IS NOT NULL
+  UNION ALL
+  SELECT league_id, match_id, batting_team, non_striker_id, seq * 2 + 1 FROM kept WHERE non_striker_id IS NOT NULL
+),
+firsts AS (
+  SELECT league_id, match_id, batting_team, player_id, MIN(k) AS k FROM apps
+  GROUP BY league_id, match_id, batting_team, player_id
+)
+SELECT league_id, match_id, batting_team, player_id,
+       CAST(row_number() OVER (PARTITION BY league_id, match_id, batting_team ORDER BY k) AS INTEGER) AS position
+FROM firsts
+"""
+
+BATTING_CARDS_SQL = _SCORECARD_WITH + r""",
+striker AS (
+  SELECT league_id, match_id, batting_team, batter_id AS player_id, MIN(batter_name) AS name,
+         SUM(bat_runs) AS runs, SUM(CASE WHEN wides = 0 THEN 1 ELSE 0 END) AS balls,
+         SUM(CASE WHEN bat_runs = 4 THEN 1 ELSE 0 END) AS fours,
+         SUM(CASE WHEN bat_runs = 6 THEN 1 ELSE 0 END) AS sixes,
+         SUM(CASE WHEN over < 6 THEN bat_runs ELSE 0 END) AS pp,
+         SUM(CASE WHEN over >= 6 AND over < 15 THEN bat_runs ELSE 0 END) AS mid,
+         SUM(CASE WHEN over >= 15 THEN bat_runs ELSE 0 END) AS death
+  FROM kept WHERE batter_id IS NOT NULL
+  GROUP BY league_id, match_id, batting_team, batter_id
+),
+wk AS (
+  SELECT league_id, match_id, batting_team, people, UNNEST(wickets) AS w FROM kept WHERE wickets IS NOT NULL
+),
+outs AS (
+  SELECT league_id, match_id, batting_team, """ + _player_id("w.player_out") + r""" AS player_id,
+         MIN(w.player_out) AS name
+  FROM wk WHERE w.player_out IS NOT NULL
+  GROUP BY ALL
+),
+everyone AS (
+  SELECT league_id, match_id, batting_team, player_id FROM striker
+  UNION
+  SELECT league_id, match_id, batting_team, player_id FROM outs
+)
+SELECT e.league_id, e.match_id, e.batting_team, e.player_id,
+       CASE WHEN s.name IS NULL THEN o.name WHEN o.name IS NULL THEN s.name ELSE LEAST(s.name, o.name) END
+         AS player_name,
+       CAST(COALESCE(s.runs, 0) AS BIGINT) AS runs, CAST(COALESCE(s.balls, 0) AS BIGINT) AS balls,
+       CAST(COALESCE(s.fours, 0) AS BIGINT) AS fours, CAST(COALESCE(s.sixes, 0) AS BIGINT) AS sixes,
+       CAST(o.player_id IS NOT NULL AS INTEGER) AS dismissed,
+       CAST(COALESCE(s.pp, 0) AS BIGINT) AS phase_runs_pp, CAST(COALESCE(s.mid, 0) AS BIGINT) AS phase_runs_mid,
+       CAST(COALESCE(s.death, 0) AS BIGINT) AS phase_runs_death
+FROM everyone e
+LEFT JOIN striker s USING (league_id, match_id, batting_team, player_id)
+LEFT JOIN (SELECT league_id, match_id, batting_team, player_id, MIN(name) AS name FROM outs GROUP BY ALL) o
+  USING (league_id, match_id, batting_team, player_id)
+"""
