@@ -293,3 +293,32 @@ LEFT JOIN striker s USING (league_id, match_id, batting_team, player_id)
 LEFT JOIN (SELECT league_id, match_id, batting_team, player_id, MIN(name) AS name FROM outs GROUP BY ALL) o
   USING (league_id, match_id, batting_team, player_id)
 """
+
+BOWLING_CARDS_SQL = _SCORECARD_WITH + r""",
+cls AS (
+  SELECT league_id, match_id, batting_team, bowler_id,
+         CASE WHEN over < 6 THEN 'pp' WHEN over < 15 THEN 'mid' ELSE 'death' END AS phase,
+         CAST(wides = 0 AND noballs = 0 AS INTEGER) AS legal,
+         bat_runs + wides + noballs AS conceded,
+         CAST(wides = 0 AND noballs = 0 AND total_runs = 0 AS INTEGER) AS dot,
+         len(list_filter(COALESCE(wickets, []), lambda w: w.kind IN
+             ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket'))) AS credited
+  FROM kept WHERE bowler_id IS NOT NULL
+),
+g AS (
+  SELECT league_id, match_id, batting_team, bowler_id AS player_id,
+         CAST(SUM(legal) AS BIGINT) AS balls, CAST(SUM(conceded) AS BIGINT) AS runs_conceded,
+         CAST(SUM(credited) AS BIGINT) AS wickets, CAST(SUM(dot) AS BIGINT) AS dot_balls,
+         CAST(SUM(CASE WHEN phase = 'pp' THEN conceded ELSE 0 END) AS BIGINT) AS phase_runs_pp,
+         CAST(SUM(CASE WHEN phase = 'mid' THEN conceded ELSE 0 END) AS BIGINT) AS phase_runs_mid,
+         CAST(SUM(CASE WHEN phase = 'death' THEN conceded ELSE 0 END) AS BIGINT) AS phase_runs_death,
+         CAST(SUM(CASE WHEN phase = 'pp' THEN legal ELSE 0 END) AS BIGINT) AS phase_balls_pp,
+         CAST(SUM(CASE WHEN phase = 'mid' THEN legal ELSE 0 END) AS BIGINT) AS phase_balls_mid,
+         CAST(SUM(CASE WHEN phase = 'death' THEN legal ELSE 0 END) AS BIGINT) AS phase_balls_death
+  FROM cls GROUP BY league_id, match_id, batting_team, bowler_id
+)
+SELECT *, CAST(balls // 6 AS DOUBLE) + (balls % 6) / 10.0 AS overs,
+       CASE WHEN balls = 0 THEN 0.0 ELSE 6.0 * runs_conceded / balls END AS economy,
+       CASE WHEN balls = 0 THEN 0.0 ELSE dot_balls / balls END AS dot_ball_pct
+FROM g
+"""
