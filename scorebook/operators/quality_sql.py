@@ -49,3 +49,23 @@ SELECT league_id, CAST(year(match_date) AS INTEGER) AS season, CAST(COUNT(*) AS
        CAST(COALESCE(MAX(date_diff('day', match_date, CAST(landed_at AS DATE))), 0) AS BIGINT) AS max_lag_days
 FROM d WHERE match_date IS NOT NULL GROUP BY ALL
 """
+
+
+def _missingness_sql() -> str:
+    from scorebook.operators.scorecards_sql import (DELIVERIES_CTE, HEADERS_CTE, MATCH_TABLE_CTE,
+                                                     TOTALS_CTE)
+
+    # Columns of the match table other than league_id (none of them is floating point).
+    cols = ["match_id", "date", "season", "venue", "city", "team_a", "team_b", "winner", "result_type",
+            "toss_winner", "toss_decision", "is_playoff", "team_a_runs", "team_a_wickets", "team_b_runs",
+            "team_b_wickets"]
+    parts = "\n  UNION ALL\n".join(
+        f"  SELECT league_id, '{c}' AS \"column\", AVG(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_rate "
+        f"FROM mt GROUP BY league_id" for c in cols)
+    return ("WITH " + DOCS_CTE + "," + DELIVERIES_CTE + "," + TOTALS_CTE + "," + HEADERS_CTE + ","
+            + MATCH_TABLE_CTE + ",\nlong AS (\n" + parts + "\n)\n"
+            + "SELECT league_id, \"column\", missing_rate, CAST(row_number() OVER (PARTITION BY league_id "
+            + "ORDER BY missing_rate DESC, \"column\" ASC) AS INTEGER) AS rank FROM long\n")
+
+
+MISSINGNESS_SQL = _missingness_sql()
