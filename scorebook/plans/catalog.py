@@ -660,3 +660,18 @@ def store_report(spark: SparkSession, root: str) -> DataFrame:
     """Per league: landed rows, kept matches, and rows dropped as exact copies or superseded versions."""
     b = build_for(spark, root)
     return match_store.store_report(b.match_docs, b.store)
+
+
+def toss_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per league and season: toss winners' win rate, overall and after choosing to bat or field."""
+    from scorebook.operators import tendencies
+
+    return tendencies.toss_effect(build_for(spark, root).match_table)
+
+
+def venue_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per league, venue and season: mean first-innings and powerplay totals and chase success."""
+    from scorebook.operators import tendencies
+
+    b = build_for(spark, root)
+    return tendencies.venue_scoring(b.deliveries, b.headers)
