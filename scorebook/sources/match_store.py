@@ -81,17 +81,19 @@ def store_report(match_docs: DataFrame, store: DataFrame) -> DataFrame:
 # landings: one ``(batch, landed_at, rows)`` entry per batch that brought the
 # match.  Merging takes the latest document by ``landed_at`` and the set union
 # of landings, so merging a batch twice changes nothing and batches merge in
-# any order.  The table is partitioned by league and a bucket of the match id,
-# so a match never changes partition and a merge rewrites only the partitions
-# its batch touches.
+# any order.  The table is partitioned by league and match year (0 when the
+# document has no readable date).  A match keeps the partition it was first
+# stored in, so it never moves; a merge finds the stored partitions of its
+# keys by scanning only the key columns, and rewrites just those partitions
+# and the ones its new matches go to.  Daily batches touch recent years only.
 
 LANDING = "struct<batch:string,landed_at:timestamp_ntz,rows:bigint>"
-PARTITIONS = ("league_id", "bucket")
-STORE_BUCKETS = 64
+PARTITIONS = ("league_id", "match_year")
 
 
-def store_bucket(match_id) -> "F.Column":
-    return F.pmod(F.xxhash64(match_id), F.lit(STORE_BUCKETS)).cast("int")
+def match_year(info) -> "F.Column":
+    """Year of the document's first date, 0 when missing or unreadable."""
+    return F.coalesce(F.year(parse_loose_date(F.get(info["dates"], 0))), F.lit(0)).cast("int")
 
 
 def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
@@ -112,22 +114,28 @@ def batch_versions(batch: DataFrame, batch_id: str) -> DataFrame:
         )
         .select(
             "league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
-            store_bucket(F.col("match_id")).alias("bucket"),
+            match_year(F.col("doc.info")).alias("match_year"),
             F.array_sort(F.col("landings").cast(f"array<{LANDING}>")).alias("landings"),
         )
     )
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
-    """Collapse store rows of the same match: latest document, union of landings."""
+    """Collapse store rows of the same match: latest document, union of landings.
+
+    Rows may carry ``_stored`` (1 for rows read from the store); the match
+    then keeps the stored row's partition.
+    """
+    stored = F.col("_stored") if "_stored" in rows.columns else F.lit(0)
     return (
-        rows.groupBy("league_id", "match_id")
+        rows.withColumn("_stored", stored).groupBy("league_id", "match_id")
         .agg(
-            F.max_by(F.struct("file_name", "landed_at", "info", "innings", "bucket"), "landed_at").alias("doc"),
+            F.max_by(F.struct("file_name", "landed_at", "info", "innings"), "landed_at").alias("doc"),
+            F.max_by("match_year", F.struct("_stored", "match_year")).alias("match_year"),
             F.array_distinct(F.flatten(F.collect_list("landings"))).alias("landings"),
         )
         .select("league_id", "match_id", "doc.file_name", "doc.landed_at", "doc.info", "doc.innings",
-                "doc.bucket", F.array_sort("landings").alias("landings"))
+                "match_year", F.array_sort("landings").alias("landings"))
     )
 
 
@@ -158,12 +166,17 @@ def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame
         _for_write(incoming).write.partitionBy(*PARTITIONS).parquet(path)
         return spark.read.parquet(path)
     store = spark.read.parquet(path)
-    # Touched partitions come from two scanned columns, not from the reduced batch.
-    touched = batch.select("league_id", store_bucket(match_id_from_file("file_name")).alias("bucket")).distinct()
+    keys = batch.select("league_id", match_id_from_file("file_name").alias("match_id"))
+    # Where the batch's matches already live (a scan of the key columns only),
+    # and where its new matches would go.
+    homes = store.select("league_id", "match_id", "match_year").join(
+        keys.distinct(), ["league_id", "match_id"], "left_semi").select(*PARTITIONS)
+    arriving = batch.select("league_id", match_year(F.col("info")).alias("match_year"))
+    touched = cut_lineage(homes.unionByName(arriving).distinct())
     if touched.count() <= 100_000:
         touched = F.broadcast(touched)
-    current = store.join(touched, list(PARTITIONS), "left_semi")
-    merged = cut_lineage(merge_versions(current.unionByName(incoming)))
+    current = store.join(touched, list(PARTITIONS), "left_semi").withColumn("_stored", F.lit(1))
+    merged = cut_lineage(merge_versions(current.unionByName(incoming.withColumn("_stored", F.lit(0)))))
     (_for_write(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
     return spark.read.parquet(path)

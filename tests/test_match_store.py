@@ -63,3 +63,19 @@ def test_store_agrees_with_one_pass_reduction(spark, tmp_path):
     one_pass = match_store.current_documents(docs).select("league_id", "match_id", "landed_at", "copies")
     merged = match_store.store_state(store).select("league_id", "match_id", "landed_at", "copies")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, one_pass.collect()))
+
+
+def test_relanded_version_with_another_year_stays_single(spark, tmp_path):
+    path = str(tmp_path / "moved")
+    match_store.upsert_store(spark, path, rows(spark, [
+        ("500.json", 3, ts(1), (["2024-12-31"], "2024"), None),
+        ("501.json", 3, ts(1), (["2024-06-01"], "2024"), None),
+    ]), "first")
+    store = match_store.upsert_store(spark, path, rows(spark, [
+        ("500.json", 3, ts(5), (["2025-01-01"], "2025"), [("X",)]),  # corrected date, next year
+    ]), "second")
+    got = store.where("match_id = '500'").select("landed_at", "match_year", "info.dates").collect()
+    assert len(got) == 1
+    assert got[0]["landed_at"] == ts(5) and got[0]["dates"] == ["2025-01-01"]
+    assert got[0]["match_year"] == 2024  # a match keeps the partition it was first stored in
+    assert store.count() == 2
