@@ -73,3 +73,35 @@ def venue_scoring(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
         F.col("chases").cast("bigint"), F.col("chase_wins").cast("bigint"),
         ratio_or_zero(F.col("chase_wins"), F.col("chases")).alias("chase_win_rate"),
     )
+
+
+def player_of_match_leaders(store: DataFrame, headers: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Per league, season and player: player-of-the-match awards, lineup appearances and award rate.
+
+    Award names resolve to player ids through the document's registry, like
+    lineup names; a name listed twice in one match counts once.  Every
+    awarded player gets a row, ranked by awards, then award rate, then id.
+    """
+    from pyspark.sql import Window
+
+    from scorebook.functions.columns import lookup_id
+
+    seasons = headers.where(F.col("season").isNotNull()).select("league_id", "match_id", "season")
+    named = store.select("league_id", "match_id", F.col("info.registry.people").alias("people"),
+                         F.explode("info.player_of_match").alias("name")).where(F.col("name").isNotNull())
+    awards = (named.select("league_id", "match_id", "name", lookup_id(F.col("people"), F.col("name")).alias("player_id"))
+              .groupBy("league_id", "match_id", "player_id").agg(F.min("name").alias("name"))
+              .join(seasons, ["league_id", "match_id"])
+              .groupBy("league_id", "season", "player_id")
+              .agg(F.count(F.lit(1)).alias("awards"), F.min("name").alias("player_name")))
+    played = (lineups.select("league_id", "match_id", "player_id").distinct().join(seasons, ["league_id", "match_id"])
+              .groupBy("league_id", "season", "player_id").agg(F.count(F.lit(1)).alias("matches_played")))
+    j = awards.join(played, ["league_id", "season", "player_id"], "left")
+    rate = ratio_or_zero(F.col("awards"), F.col("matches_played"))
+    w = Window.partitionBy("league_id", "season").orderBy(F.col("awards").desc(), rate.desc(),
+                                                          F.col("player_id").asc())
+    return j.select(
+        F.col("league_id").cast("bigint").alias("league_id"), F.col("season").cast("int").alias("season"),
+        "player_id", "player_name", F.col("awards").cast("bigint"),
+        F.coalesce(F.col("matches_played"), F.lit(0)).cast("bigint").alias("matches_played"),
+        rate.alias("award_rate"), F.row_number().over(w).cast("int").alias("rank"))

@@ -55,3 +55,46 @@ SELECT CAST(league_id AS BIGINT) AS league_id, venue, CAST(season AS INTEGER) AS
        CASE WHEN chases = 0 THEN 0.0 ELSE chase_wins / chases END AS chase_win_rate
 FROM g
 """
+
+PLAYER_OF_MATCH_LEADERS_SQL = "WITH " + DOCS_CTE + "," + HEADERS_CTE + r""",
+named AS (
+  SELECT league_id, match_id, info.registry.people AS people, UNNEST(info.player_of_match) AS name FROM docs
+),
+ids AS (
+  SELECT league_id, match_id, name,
+         COALESCE(list_filter(COALESCE(people, []), lambda p: p.name = name)[1].id, name) AS player_id
+  FROM named WHERE name IS NOT NULL
+),
+per_match AS (
+  SELECT league_id, match_id, player_id, MIN(name) AS name FROM ids GROUP BY ALL
+),
+awards AS (
+  SELECT p.league_id, h.season, p.player_id, COUNT(*) AS awards, MIN(p.name) AS player_name
+  FROM per_match p JOIN hdr h USING (league_id, match_id) WHERE h.season IS NOT NULL GROUP BY ALL
+),
+sheets AS (
+  SELECT league_id, match_id, info.registry.people AS people, UNNEST(info.players) AS s FROM docs
+),
+listed AS (
+  SELECT league_id, match_id, people, UNNEST(s.names) AS player_name FROM sheets
+),
+played AS (
+  SELECT l.league_id, h.season, l.player_id, COUNT(*) AS matches_played
+  FROM (SELECT DISTINCT league_id, match_id,
+               CASE WHEN player_name IS NULL THEN NULL ELSE
+                 COALESCE(list_filter(COALESCE(people, []), lambda p: p.name = player_name)[1].id, player_name) END
+                 AS player_id
+        FROM listed) l
+  JOIN hdr h USING (league_id, match_id) WHERE h.season IS NOT NULL GROUP BY ALL
+),
+j AS (
+  SELECT a.*, COALESCE(p.matches_played, 0) AS matches_played,
+         CASE WHEN COALESCE(p.matches_played, 0) = 0 THEN 0.0 ELSE a.awards / p.matches_played END AS award_rate
+  FROM awards a LEFT JOIN played p USING (league_id, season, player_id)
+)
+SELECT CAST(league_id AS BIGINT) AS league_id, CAST(season AS INTEGER) AS season, player_id, player_name,
+       CAST(awards AS BIGINT) AS awards, CAST(matches_played AS BIGINT) AS matches_played, award_rate,
+       CAST(row_number() OVER (PARTITION BY league_id, season ORDER BY awards DESC, award_rate DESC, player_id)
+            AS INTEGER) AS rank
+FROM j
+"""

@@ -675,3 +675,11 @@ def venue_scoring(spark: SparkSession, root: str) -> DataFrame:
 
     b = build_for(spark, root)
     return tendencies.venue_scoring(b.deliveries, b.headers)
+
+
+def player_of_match_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Per league, season and player: player-of-the-match awards, appearances and award rate, ranked."""
+    from scorebook.operators import tendencies
+
+    b = build_for(spark, root)
+    return tendencies.player_of_match_leaders(b.store, b.headers, b.lineups)
