@@ -64,3 +64,21 @@ def lookup_id(people: Column, name: Column) -> Column:
 def parse_loose_date(s: Column) -> Column:
     """A date written with '-' or '/' separators; null when unparsable."""
     return F.try_to_date(F.regexp_replace(F.trim(s), "/", "-"), "yyyy-MM-dd")
+
+
+def registry_map(people: Column) -> Column:
+    """A name -> id map of a registry list, keeping each name's first id and dropping null names.
+
+    Built once per document or innings, so resolving each delivery's names is
+    a hash lookup instead of a scan of the whole registry.
+    """
+    named = F.filter(people, lambda p: p["name"].isNotNull())
+    names = F.transform(named, lambda p: p["name"])
+    first = F.filter(named, lambda p, i: F.array_position(names, p["name"]) == i + 1)
+    return F.map_from_entries(F.transform(first, lambda p: F.struct(p["name"], p["id"])))
+
+
+def lookup_id_in(registry: Column, name: Column) -> Column:
+    """The id of ``name`` in a :func:`registry_map`, falling back to the name."""
+    return F.when(name.isNull(), F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.element_at(registry, name), name))

@@ -16,10 +16,12 @@ from scorebook.functions.columns import (
     BOWLER_CREDITED_KINDS,
     POWERPLAY_OVERS,
     lookup_id,
+    lookup_id_in,
     overs_notation,
     parse_loose_date,
     phase,
     ratio_or_zero,
+    registry_map,
 )
 
 MATCH_KEY = ["league_id", "match_id"]
@@ -150,7 +152,7 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
     :func:`classify` so scorecards need no second pass over documents.
     """
     people = F.coalesce(F.col("info.registry.people"), F.array())
-    inn = store.select(*MATCH_KEY, people.alias("people"), F.posexplode("innings").alias("pos", "inn"))
+    inn = store.select(*MATCH_KEY, registry_map(people).alias("people"), F.posexplode("innings").alias("pos", "inn"))
     balls = F.flatten(
         F.transform(
             F.coalesce(F.col("inn.overs"), F.array()),
@@ -177,9 +179,9 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
         "batting_team",
         F.col("b.over").cast("int").alias("over"),
         (F.col("pos") + 1).cast("int").alias("seq"),
-        lookup_id(people_c, d["batter"]).alias("batter_id"),
-        lookup_id(people_c, d["non_striker"]).alias("non_striker_id"),
-        lookup_id(people_c, d["bowler"]).alias("bowler_id"),
+        lookup_id_in(people_c, d["batter"]).alias("batter_id"),
+        lookup_id_in(people_c, d["non_striker"]).alias("non_striker_id"),
+        lookup_id_in(people_c, d["bowler"]).alias("bowler_id"),
         F.coalesce(d["runs"]["batter"], F.lit(0)).cast("int").alias("bat_runs"),
         F.coalesce(d["runs"]["total"], F.lit(0)).cast("int").alias("total_runs"),
         F.coalesce(extras["wides"], F.lit(0)).cast("int").alias("wides"),
@@ -187,11 +189,11 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
         F.coalesce(extras["byes"], F.lit(0)).cast("int").alias("byes"),
         F.coalesce(extras["legbyes"], F.lit(0)).cast("int").alias("legbyes"),
         F.size(wickets).cast("int").alias("n_wickets"),
-        lookup_id(people_c, F.get(wickets, 0)["player_out"]).alias("player_out_id"),
+        lookup_id_in(people_c, F.get(wickets, 0)["player_out"]).alias("player_out_id"),
         F.get(wickets, 0)["kind"].alias("wicket_kind"),
         d["batter"].alias("batter_name"),
         d["non_striker"].alias("non_striker_name"),
-        F.transform(wickets, lambda w: lookup_id(people_c, w["player_out"])).alias("out_ids"),
+        F.transform(wickets, lambda w: lookup_id_in(people_c, w["player_out"])).alias("out_ids"),
         F.transform(wickets, lambda w: w["player_out"]).alias("out_names"),
         F.size(F.filter(wickets, lambda w: w["kind"].isin(*BOWLER_CREDITED_KINDS))).cast("int").alias(
             "credited_wickets"
