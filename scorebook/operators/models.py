@@ -123,13 +123,15 @@ def position_names(enc: Encoding) -> DataFrame:
     return fixed_per_block.unionByName(cats)
 
 
-def _block_pipeline(block: Sequence[str], penalty: str, c: float, total_weight: float, max_iter: int) -> Pipeline:
+def _block_pipeline(block: Sequence[str], penalty: str, c: float, total_weight: float, max_iter: int,
+                    fit_intercept: bool = False) -> Pipeline:
     indexer = StringIndexer(inputCol="_block", outputCol="_block_idx", stringOrderType="alphabetAsc",
                             handleInvalid="skip")
     onehot = OneHotEncoder(inputCols=["_block_idx"], outputCols=["_block_vec"], dropLast=False)
     cross = Interaction(inputCols=["_block_vec", "_xv"], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False, standardization=False,
+        featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=fit_intercept,
+        standardization=False,
         regParam=1.0 / (c * total_weight), elasticNetParam=1.0 if penalty == "l1" else 0.0, maxIter=max_iter,
         tol=1e-9, probabilityCol="probability", rawPredictionCol="raw", predictionCol="prediction",
     )
@@ -156,8 +158,12 @@ def fit_block_logistic(train: DataFrame, block: Sequence[str] = ("league_id",),
     width = len(train.select("x").first()["x"])
     t = with_block(train, block, width).select("_block", "_xv", F.col("label").cast("double").alias("label"),
                                         F.col("weight").cast("double").alias("weight"))
-    total = t.agg(F.sum("weight")).first()[0] or 1.0
-    return _block_pipeline(block, penalty, c, float(total), max_iter).fit(t)
+    agg = t.agg(F.sum("weight").alias("w"), F.count_distinct("_block").alias("blocks")).first()
+    total = agg["w"] or 1.0
+    # MLlib zeroes the coefficient of a constant non-zero column when it fits no intercept.  With
+    # several blocks each intercept slot varies across rows; with one block it is constant, so
+    # the model fits its own (unpenalised) intercept instead.
+    return _block_pipeline(block, penalty, c, float(total), max_iter, fit_intercept=agg["blocks"] == 1).fit(t)
 
 
 def predict(model: PipelineModel, rows: DataFrame, block: Sequence[str] = ("league_id",)) -> DataFrame:
