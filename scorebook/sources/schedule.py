@@ -29,7 +29,8 @@ SCHEDULE_COLUMNS = [
 
 
 def _parsed(feeds: DataFrame) -> DataFrame:
-    body = F.trim(F.col("body"))
+    # Strip all surrounding white space (newlines and tabs too, not only spaces).
+    body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     wrapped = body.rlike(JSONP_PATTERN)
     payload = F.when(wrapped, F.regexp_extract(body, JSONP_PATTERN, 1))
     return feeds.select(
