@@ -51,3 +51,27 @@ SELECT a.league_id, a.match_id, a.player_id, CAST(a.n AS BIGINT) AS appearances,
        CAST(b.mean_position AS DOUBLE) AS mean_position
 FROM app a JOIN bi b USING (league_id, match_id, player_id) JOIN wi w USING (league_id, match_id, player_id)
 """)
+
+
+def _ranked_lineup_sql(order: str, keep: int) -> str:
+    return (
+        "WITH ph AS (" + PLAYER_HISTORY_SQL + "),\n"
+        + "lu AS (" + LINEUPS_SQL + "),\n"
+        + "th AS (" + TEAM_HISTORY_SQL + "),\n"
+        + r"""
+sides AS (SELECT DISTINCT league_id, match_id, team FROM th),
+j AS (
+  SELECT l.league_id, l.match_id, l.team, l.slot, l.player_id, p.mean_position, p.batting_innings,
+         p.bowling_innings, p.appearances
+  FROM lu l JOIN sides s USING (league_id, match_id, team) JOIN ph p USING (league_id, match_id, player_id)
+)
+SELECT league_id, match_id, team, rank, player_id FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY league_id, match_id, team ORDER BY """ + order + r""") AS INTEGER)
+         AS rank
+  FROM j)
+WHERE rank <= """ + str(keep) + "\n")
+
+
+TOP_BATTERS_SQL = _ranked_lineup_sql(
+    "COALESCE(mean_position, 7.5) + CASE WHEN batting_innings = 0 THEN 2 ELSE 0 END, appearances DESC, slot", 7)
+TOP_BOWLERS_SQL = _ranked_lineup_sql("bowling_innings DESC, appearances DESC, slot", 6)
