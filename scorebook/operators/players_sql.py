@@ -75,3 +75,52 @@ WHERE rank <= """ + str(keep) + "\n")
 TOP_BATTERS_SQL = _ranked_lineup_sql(
     "COALESCE(mean_position, 7.5) + CASE WHEN batting_innings = 0 THEN 2 ELSE 0 END, appearances DESC, slot", 7)
 TOP_BOWLERS_SQL = _ranked_lineup_sql("bowling_innings DESC, appearances DESC, slot", 6)
+
+
+def _probable_lineup_sql() -> str:
+    from scorebook.sources.schedule_sql import UPCOMING_FIXTURES_SQL
+
+    return (
+        "WITH fx AS (" + UPCOMING_FIXTURES_SQL + "),\n"
+        + "lu AS (" + LINEUPS_SQL + "),\n"
+        + "th AS (" + TEAM_HISTORY_SQL + "),\n"
+        + r"""
+hm AS (SELECT DISTINCT league_id, match_id, team, date, season FROM th),
+sides AS (
+  SELECT league_id, match_id AS fixture_id, match_date, season, team_a AS team FROM fx
+  UNION
+  SELECT league_id, match_id, match_date, season, team_b FROM fx
+),
+past AS (
+  SELECT s.league_id, s.fixture_id, s.team, s.season AS fixture_season, h.match_id, h.date, h.season
+  FROM sides s JOIN hm h ON h.league_id = s.league_id AND h.team = s.team AND h.date < s.match_date
+),
+chosen AS (
+  SELECT * FROM past p
+  WHERE p.season = p.fixture_season
+     OR NOT EXISTS (SELECT 1 FROM past q WHERE q.league_id = p.league_id AND q.fixture_id = p.fixture_id
+                    AND q.team = p.team AND q.season = q.fixture_season)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league_id, fixture_id, team ORDER BY date DESC, match_id DESC) AS rk
+  FROM chosen
+),
+pl AS (
+  SELECT r.league_id, r.fixture_id, r.team, r.rk, l.player_id, l.slot
+  FROM ranked r JOIN lu l ON l.league_id = r.league_id AND l.match_id = r.match_id AND l.team = r.team
+  WHERE r.rk <= 5
+),
+per AS (
+  SELECT league_id, fixture_id, team, player_id, SUM(1 + 1.0 / rk) AS score, MIN(rk * 1000 + slot) AS newest
+  FROM pl GROUP BY ALL
+)
+SELECT league_id, match_id, team, rank, player_id, score FROM (
+  SELECT league_id, fixture_id AS match_id, team, player_id, CAST(score AS DOUBLE) AS score,
+         CAST(row_number() OVER (PARTITION BY league_id, fixture_id, team ORDER BY score DESC, newest) AS INTEGER)
+           AS rank
+  FROM per)
+WHERE rank <= 11
+""")
+
+
+PROBABLE_LINEUP_SQL = _probable_lineup_sql()
