@@ -151,3 +151,39 @@ SELECT s.league_id, s.match_id, s.team, s.venue,
        CASE WHEN h.team IS NOT NULL THEN 1.0 ELSE 0.0 END AS home_advantage
 FROM sides s LEFT JOIN homes h ON h.team = s.team AND h.venue = s.venue
 """
+
+# Elo ratings as a recursive walk over each league's matches in order, carrying a team -> rating map.
+ELO_RATINGS_SQL = "WITH RECURSIVE " + ",".join([DOCS_CTE, DELIVERIES_CTE, TOTALS_CTE, HEADERS_CTE, MATCH_TABLE_CTE]) + r""",
+hg AS (SELECT DISTINCT team, venue FROM home_grounds),
+games AS (
+  SELECT m.league_id, m.match_id, m.team_a, m.team_b, m.winner,
+         CAST(m.team_a_runs AS DOUBLE) AS ra, CAST(m.team_b_runs AS DOUBLE) AS rb,
+         CASE WHEN ha.team IS NULL THEN 0.0 ELSE 1.0 END AS home_a,
+         CASE WHEN hb.team IS NULL THEN 0.0 ELSE 1.0 END AS home_b,
+         row_number() OVER (PARTITION BY m.league_id ORDER BY m.date, m.match_id) AS n
+  FROM mt m
+  LEFT JOIN hg ha ON ha.team = m.team_a AND ha.venue = m.venue
+  LEFT JOIN hg hb ON hb.team = m.team_b AND hb.venue = m.venue
+  WHERE m.date IS NOT NULL AND m.a_inn IS NOT NULL AND m.b_inn IS NOT NULL
+),
+steps AS (
+  SELECT DISTINCT league_id, CAST(0 AS BIGINT) AS n, MAP {}::MAP(VARCHAR, DOUBLE) AS ratings,
+         NULL::VARCHAR AS match_id, NULL::VARCHAR AS team_a, NULL::VARCHAR AS team_b,
+         NULL::DOUBLE AS pre_a, NULL::DOUBLE AS pre_b, NULL::DOUBLE AS post_a, NULL::DOUBLE AS post_b
+  FROM games
+  UNION ALL
+  SELECT s.league_id, g.n,
+         map_concat(s.ratings, MAP {g.team_a: p.pa + q.d, g.team_b: p.pb - q.d}),
+         g.match_id, g.team_a, g.team_b, p.pa, p.pb, p.pa + q.d, p.pb - q.d
+  FROM steps s
+  JOIN games g ON g.league_id = s.league_id AND g.n = s.n + 1,
+  LATERAL (SELECT COALESCE(s.ratings[g.team_a], 1500.0) AS pa, COALESCE(s.ratings[g.team_b], 1500.0) AS pb) p,
+  LATERAL (SELECT CASE WHEN g.winner IS NULL THEN 0.0 ELSE
+             28.0 * least(1.75, 1.0 + abs(g.ra - g.rb) / 80.0)
+             * ((CASE WHEN g.winner = g.team_a THEN 1.0 ELSE 0.0 END)
+                - 1.0 / (1.0 + pow(10.0, -(p.pa - p.pb + 35.0 * (g.home_a - g.home_b)) / 400.0))) END AS d) q
+)
+SELECT league_id, match_id, team_a AS team, pre_a AS elo_pre, post_a AS elo_post FROM steps WHERE n > 0
+UNION ALL
+SELECT league_id, match_id, team_b, pre_b, post_b FROM steps WHERE n > 0
+"""
