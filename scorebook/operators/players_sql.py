@@ -124,3 +124,53 @@ WHERE rank <= 11
 
 
 PROBABLE_LINEUP_SQL = _probable_lineup_sql()
+
+
+def _n(x: str, s: float) -> str:
+    return f"least(greatest({x} / {s}, 0.0), 2.0)"
+
+
+def _last5(where: str, value: str, alias: str) -> str:
+    return (f"SELECT league_id, match_id, team, player_id, AVG({value}) AS {alias} FROM ("
+            f"SELECT *, row_number() OVER (PARTITION BY league_id, match_id, team, player_id "
+            f"ORDER BY hd DESC, hm DESC) AS k FROM pairs WHERE {where}) WHERE k <= 5 GROUP BY ALL")
+
+
+BATTING_FORM_SQL = (
+    "WITH th AS (" + TEAM_HISTORY_SQL + "),\n"
+    + "lu AS (" + LINEUPS_SQL + "),\n"
+    + "bc AS (" + BATTING_CARDS_SQL + "),\n"
+    + r"""
+probes AS (
+  SELECT DISTINCT l.league_id, l.match_id, l.team, l.player_id, t.date, t.venue, t.opponent
+  FROM lu l JOIN th t ON t.league_id = l.league_id AND t.match_id = l.match_id AND t.team = l.team
+  WHERE l.player_id IS NOT NULL
+),
+hist AS (
+  SELECT b.league_id, b.match_id, b.player_id, b.runs, b.balls, t.date, t.venue, t.opponent
+  FROM bc b JOIN th t ON t.league_id = b.league_id AND t.match_id = b.match_id AND t.team = b.batting_team
+),
+pairs AS (
+  SELECT p.league_id, p.match_id, p.team, p.player_id, p.venue AS pv, p.opponent AS po,
+         h.runs, h.balls, h.venue, h.opponent, h.date AS hd, h.match_id AS hm
+  FROM probes p JOIN hist h ON h.league_id = p.league_id AND h.player_id = p.player_id
+       AND (h.date < p.date OR (h.date = p.date AND h.match_id < p.match_id))
+),
+r5 AS (""" + _last5("true", "runs", "r") + r"""),
+s5 AS (""" + _last5("true", "CASE WHEN balls > 0 THEN 100.0 * runs / balls END", "sr") + r"""),
+v5 AS (""" + _last5("venue = pv", "runs", "v") + r"""),
+o5 AS (""" + _last5("opponent = po", "runs", "o") + r"""),
+vals AS (
+  SELECT p.league_id, p.match_id, p.team, p.player_id, COALESCE(r5.r, 20.0) AS r, COALESCE(s5.sr, 110.0) AS sr,
+         COALESCE(v5.v, r5.r, 20.0) AS v, COALESCE(o5.o, r5.r, 20.0) AS o
+  FROM probes p
+  LEFT JOIN r5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN s5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN v5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN o5 USING (league_id, match_id, team, player_id)
+)
+SELECT league_id, match_id, team, player_id,
+       0.45 * """ + _n("r", 35.0) + " + 0.35 * " + _n("sr", 145.0) + " + 0.20 * " + _n("v", 35.0) + r""" AS batting_form,
+       0.6 * """ + _n("o", 35.0) + " + 0.4 * " + _n("v", 35.0) + r""" AS batting_matchup
+FROM vals
+""")
