@@ -174,3 +174,47 @@ SELECT league_id, match_id, team, player_id,
        0.6 * """ + _n("o", 35.0) + " + 0.4 * " + _n("v", 35.0) + r""" AS batting_matchup
 FROM vals
 """)
+
+
+def _inv(x: str, s: float) -> str:
+    return f"least(greatest(({s} - {x}) / {s}, 0.0), 2.0)"
+
+
+BOWLING_FORM_SQL = (
+    "WITH th AS (" + TEAM_HISTORY_SQL + "),\n"
+    + "lu AS (" + LINEUPS_SQL + "),\n"
+    + "bw AS (" + BOWLING_CARDS_SQL + "),\n"
+    + r"""
+probes AS (
+  SELECT DISTINCT l.league_id, l.match_id, l.team, l.player_id, t.date, t.venue, t.opponent
+  FROM lu l JOIN th t ON t.league_id = l.league_id AND t.match_id = l.match_id AND t.team = l.team
+  WHERE l.player_id IS NOT NULL
+),
+hist AS (
+  SELECT b.league_id, b.match_id, b.player_id, b.wickets, b.balls, b.economy, t.date, t.venue, t.opponent
+  FROM bw b JOIN th t ON t.league_id = b.league_id AND t.match_id = b.match_id AND t.team = b.batting_team
+),
+pairs AS (
+  SELECT p.league_id, p.match_id, p.team, p.player_id, p.venue AS pv, p.opponent AS po,
+         h.wickets, h.balls, h.economy, h.venue, h.opponent, h.date AS hd, h.match_id AS hm
+  FROM probes p JOIN hist h ON h.league_id = p.league_id AND h.player_id = p.player_id
+       AND (h.date < p.date OR (h.date = p.date AND h.match_id < p.match_id))
+),
+w5 AS (""" + _last5("true", "wickets", "w") + r"""),
+e5 AS (""" + _last5("true", "CASE WHEN balls > 0 THEN economy END", "e") + r"""),
+ve5 AS (""" + _last5("venue = pv", "CASE WHEN balls > 0 THEN economy END", "ve") + r"""),
+ow5 AS (""" + _last5("opponent = po", "wickets", "ow") + r"""),
+vals AS (
+  SELECT p.league_id, p.match_id, p.team, p.player_id, COALESCE(w5.w, 0.4) AS w, COALESCE(e5.e, 8.8) AS e,
+         COALESCE(ve5.ve, e5.e, 8.8) AS ve, COALESCE(ow5.ow, w5.w, 0.4) AS ow
+  FROM probes p
+  LEFT JOIN w5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN e5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN ve5 USING (league_id, match_id, team, player_id)
+  LEFT JOIN ow5 USING (league_id, match_id, team, player_id)
+)
+SELECT league_id, match_id, team, player_id,
+       0.5 * """ + _n("w", 1.5) + " + 0.3 * " + _inv("e", 10.0) + " + 0.2 * " + _inv("ve", 10.0) + r""" AS bowling_form,
+       0.6 * """ + _n("ow", 1.5) + " + 0.4 * " + _inv("ve", 10.0) + r""" AS bowling_matchup
+FROM vals
+""")

@@ -73,4 +73,12 @@ def assert_same(spark_df, duck_df):
     right = normalise(duck_df, cols)
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
     for a, b in zip(left, right):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def _same_value(x, y) -> bool:
+    """Equal, or floats rounded to six places that differ by one unit in the last place only
+    (a value on a rounding boundary can round either way in two engines)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= 1.5e-6
+    return x == y
