@@ -214,6 +214,19 @@ def top_bowlers(form: DataFrame, k: int = TOP_BOWLERS) -> DataFrame:
     return form.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+STRENGTH_DEFAULTS = {
+    "batting_power": 0.5, "bowling_danger": 0.5, "xi_experience": 0.0, "xi_batting_form": 0.5,
+    "xi_bowling_form": 0.5, "xi_batting_vs_opponent": 0.5, "xi_bowling_vs_opponent": 0.5, "known_xi_ratio": 0.0,
+}
+
+
+def strength_for_sides(sides: DataFrame, strength: DataFrame) -> DataFrame:
+    """Lineup values for every side, with the empty-lineup defaults where a side has no lineup."""
+    key = ["league_id", "match_id", "team"]
+    j = sides.select(*key).distinct().join(strength, key, "left")
+    return j.select(*key, *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in STRENGTH_DEFAULTS.items()])
+
+
 def lineup_strength(form: DataFrame) -> DataFrame:
     """Eight lineup values per side from the expected batters and bowlers of its lineup."""
     key = ["league_id", "match_id", "team"]

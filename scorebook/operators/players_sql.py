@@ -218,3 +218,48 @@ SELECT league_id, match_id, team, player_id,
        0.6 * """ + _n("ow", 1.5) + " + 0.4 * " + _inv("ve", 10.0) + r""" AS bowling_matchup
 FROM vals
 """)
+
+
+LINEUP_STRENGTH_SQL = (
+    "WITH th AS (" + TEAM_HISTORY_SQL + "),\n"
+    + "lu AS (" + LINEUPS_SQL + "),\n"
+    + "ph AS (" + PLAYER_HISTORY_SQL + "),\n"
+    + "tb AS (" + TOP_BATTERS_SQL + "),\n"
+    + "tw AS (" + TOP_BOWLERS_SQL + "),\n"
+    + "bf AS (" + BATTING_FORM_SQL + "),\n"
+    + "wf AS (" + BOWLING_FORM_SQL + "),\n"
+    + r"""
+sides AS (SELECT DISTINCT league_id, match_id, team FROM th),
+bat AS (
+  SELECT t.league_id, t.match_id, t.team, f.batting_form, f.batting_matchup, p.appearances
+  FROM tb t LEFT JOIN bf f USING (league_id, match_id, team, player_id) LEFT JOIN ph p USING (league_id, match_id, player_id)
+),
+bowl AS (
+  SELECT t.league_id, t.match_id, t.team, f.bowling_form, f.bowling_matchup, p.appearances
+  FROM tw t LEFT JOIN wf f USING (league_id, match_id, team, player_id) LEFT JOIN ph p USING (league_id, match_id, player_id)
+),
+ba AS (SELECT league_id, match_id, team, AVG(batting_form) AS f, AVG(batting_matchup) AS m FROM bat GROUP BY ALL),
+wa AS (SELECT league_id, match_id, team, AVG(bowling_form) AS f, AVG(bowling_matchup) AS m FROM bowl GROUP BY ALL),
+ex AS (
+  SELECT league_id, match_id, team, AVG(appearances) AS xp FROM (
+    SELECT league_id, match_id, team, appearances FROM bat UNION ALL
+    SELECT league_id, match_id, team, appearances FROM bowl) GROUP BY ALL
+),
+kn AS (
+  SELECT l.league_id, l.match_id, l.team, AVG(CASE WHEN p.appearances > 0 THEN 1.0 ELSE 0.0 END) AS ratio
+  FROM (SELECT DISTINCT league_id, match_id, team, player_id FROM lu WHERE player_id IS NOT NULL) l
+  JOIN sides s USING (league_id, match_id, team)
+  LEFT JOIN ph p USING (league_id, match_id, player_id)
+  GROUP BY ALL
+)
+SELECT s.league_id, s.match_id, s.team,
+       COALESCE(ba.f, 0.5) AS batting_power, COALESCE(wa.f, 0.5) AS bowling_danger,
+       COALESCE(ex.xp, 0.0) AS xi_experience, COALESCE(ba.f, 0.5) AS xi_batting_form,
+       COALESCE(wa.f, 0.5) AS xi_bowling_form, COALESCE(ba.m, 0.5) AS xi_batting_vs_opponent,
+       COALESCE(wa.m, 0.5) AS xi_bowling_vs_opponent, COALESCE(kn.ratio, 0.0) AS known_xi_ratio
+FROM sides s
+LEFT JOIN ba USING (league_id, match_id, team)
+LEFT JOIN wa USING (league_id, match_id, team)
+LEFT JOIN ex USING (league_id, match_id, team)
+LEFT JOIN kn USING (league_id, match_id, team)
+""")

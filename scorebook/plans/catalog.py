@@ -220,8 +220,11 @@ def top_bowlers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineup_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Eight lineup values for both sides of every team-history match (defaults without a lineup)."""
+    from scorebook.operators import players
+
     b = build_for(spark, root)
-    return b.strength.join(b.history_matches.select("league_id", "match_id"), ["league_id", "match_id"], "left_semi")
+    return players.strength_for_sides(b.team_history, b.strength)
 
 
 def probable_lineup(spark: SparkSession, root: str) -> DataFrame:
