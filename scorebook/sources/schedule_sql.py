@@ -51,3 +51,29 @@ UPCOMING_FIXTURES_SQL = (
     + "SELECT league_id, match_id, match_date, season, team_a, team_b, venue, city, match_number FROM s\n"
     + "WHERE season = 2026 AND match_status = 'upcoming' AND match_date >= DATE '2026-05-10'\n"
 )
+
+
+def _reconciliation_sql() -> str:
+    from scorebook.operators.scorecards_sql import MATCH_HEADERS_SQL
+
+    return (
+        "WITH s AS (" + INGEST_SCHEDULE_FEEDS_SQL + "),\n"
+        + "h AS (" + MATCH_HEADERS_SQL + "),\n"
+        + r"""
+seasons AS (SELECT DISTINCT league_id, season FROM s),
+j AS (
+  SELECT COALESCE(s.league_id, h.league_id) AS league_id, COALESCE(s.match_id, h.match_id) AS match_id,
+         s.match_status, s.team_a AS sa, s.team_b AS sb, h.team_a AS da, h.team_b AS db, h.season AS d_season,
+         s.match_id IS NOT NULL AS in_s, h.match_id IS NOT NULL AS in_d
+  FROM s FULL OUTER JOIN h ON s.league_id = h.league_id AND s.match_id = h.match_id
+)
+SELECT j.league_id, j.match_id,
+       CASE WHEN in_s AND in_d THEN 'both' WHEN in_s THEN 'schedule_only' ELSE 'document_only' END AS status,
+       j.match_status AS schedule_status,
+       CASE WHEN in_s AND in_d THEN list_sort([sa, sb]) = list_sort([da, db]) END AS teams_agree
+FROM j LEFT JOIN seasons c ON c.league_id = j.league_id AND c.season = j.d_season
+WHERE in_s OR c.season IS NOT NULL
+""")
+
+
+SCHEDULE_RECONCILIATION_SQL = _reconciliation_sql()
