@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.session import cut_lineage
+from scorebook.llm.storage import written
 from scorebook.sources.tables import read_table
 
 LENGTH = 100
@@ -118,22 +118,39 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _settled(anchor, rank, ids[doc.astype(np.int64)], first, more)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every 100-byte string of the listed runs, each with its own rank."""
+SEGMENTS = "anchor long, doc_id long, first int, bytes binary"
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the runs listed for each document."""
     for batch in batches:
-        found = []
         ids, data, starts, _ = _buffers(batch)
-        for doc, (start, runs) in enumerate(zip(starts, batch.column("runs"), strict=True)):
-            runs = runs.values
-            more = runs.field("more").to_numpy() + 1
-            first = np.repeat(runs.field("first").to_numpy(), more) + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
-            anchor = np.repeat(runs.field("anchor").to_numpy(), more).view(np.uint64)
-            for i in range(0, len(first), 1 << 15):
-                at = first[i : i + (1 << 15)]
-                codes = _BYTES[data[start + at[:, None] + np.arange(LENGTH)]]
-                found.append((anchor[i : i + len(at)], _mix(codes @ _FACTORS), np.full(len(at), ids[doc]), at, np.zeros(len(at), np.int64)))
-        if found:
-            yield _settled(*(np.concatenate(x) for x in zip(*found)))
+        rows = [
+            (run["anchor"], ids[doc], run["first"], data[starts[doc] + run["first"] :][: run["more"] + LENGTH].tobytes())
+            for doc, runs in enumerate(batch.column("open_runs").to_pylist())
+            for run in runs or ()
+        ]
+        columns = zip(*rows) if rows else [[]] * 4
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "doc_id", "first", "bytes"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every 100-byte string of the segments, each with its own rank."""
+    for batch in batches:
+        frame = batch.to_pandas()
+        for at in range(0, len(frame), 2000):
+            part = frame.iloc[at : at + 2000]
+            size = part.bytes.str.len().to_numpy()
+            more = size - LENGTH + 1
+            step = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
+            data = _BYTES[np.frombuffer(b"".join(part.bytes), np.uint8)]
+            place, rank = np.repeat(np.cumsum(size) - size, more) + step, np.zeros(more.sum(), np.uint64)
+            for i in range(LENGTH):
+                rank += data[place + i] * _FACTORS[i]
+            out = pd.DataFrame({c: np.repeat(part[c].to_numpy(), more) for c in ("anchor", "doc_id", "first")})
+            out["first"] += step.astype(np.int32)
+            yield pa.RecordBatch.from_pandas(out.assign(rank=_mix(rank).view(np.int64), more=np.int32(0), repeated=False)[COLUMNS], preserve_index=False)
 
 
 def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,18 +178,26 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rank(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "rank", "doc_id", "first")
-    return cut_lineage(ordered.mapInArrow(_ranked, ROWS))
+    return rows.sortWithinPartitions("anchor", "rank", "doc_id", "first").mapInArrow(_ranked, ROWS)
+
 
+def with_runs(docs: DataFrame) -> DataFrame:
+    """All rows and columns, and ``repeated_runs`` of (first, more): bytes first to first + more + 100 go.
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Per document the repeated strings, ``runs`` of (first, more): bytes first to first + more + 100 go."""
+    The documents are shuffled by id once; the search for single strings and
+    the result read the same shuffle.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    around = _rank(texts.mapInArrow(_anchors, ROWS))
-    open_runs = around.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "more")).alias("runs"))
-    strings = _rank(texts.join(open_runs, "doc_id").mapInArrow(_strings, ROWS))
+    around = written(_rank(texts.mapInArrow(_anchors, ROWS).repartition("anchor")))
+    runs = lambda rows, *columns: rows.groupBy(F.col("doc_id").alias("run_doc")).agg(F.collect_list(F.struct(*columns)).alias("r"))
+    own = docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+    beside = lambda found, name: own.join(found, own["doc_id"] == found["run_doc"], "left").withColumnRenamed("r", name).drop("run_doc")
+
+    segments = beside(runs(around.where("not repeated"), "anchor", "first", "more"), "open_runs").mapInArrow(_segments, SEGMENTS)
+    strings = _rank(segments.repartition("anchor").mapInArrow(_strings, ROWS))
     repeats = around.where("repeated").union(strings.where("repeated"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "more")).alias("runs"))
+    found = beside(runs(repeats, "first", "more"), "repeated_runs")
+    return found.toDF(*docs.columns, "repeated_runs")
 
 
 def cut(text: str | None, runs: list | None) -> tuple[bytes, int, int]:
@@ -197,8 +222,7 @@ def cut_documents(spark: SparkSession, root: str) -> DataFrame:
         rows = [(len(kept) + gone, gone, spans, hashlib.sha256(kept).hexdigest()) for kept, gone, spans in parts]
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = docs.join(repeated_runs(docs), "doc_id", "left").select("doc_id", report("text", "runs").alias("r"))
-    return found.select("doc_id", "r.*")
+    return with_runs(docs).select("doc_id", report("text", "repeated_runs").alias("r")).select("doc_id", "r.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -209,6 +233,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         parts = [None if t is None else t if r is None else cut(t, r)[0].decode(errors="ignore") for t, r in zip(texts, runs, strict=True)]
         return pd.Series(parts, dtype=object)
 
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("_repeats_doc"), F.col("runs").alias("_repeats_runs"))
-    joined = docs.join(runs, docs["doc_id"] == F.col("_repeats_doc"), "left")
-    return joined.withColumn("text", kept(docs["text"], F.col("_repeats_runs"))).select(docs.columns)
+    found = with_runs(docs).toDF(*docs.columns, "_repeated_runs")
+    return found.withColumn("text", kept("text", "_repeated_runs")).select(docs.columns)

@@ -31,7 +31,7 @@ def test_matches_brute_force(spark, documents):
         texts.append(noise(rng.randint(0, 200)) + rng.choice(passages) + noise(rng.randint(0, 60)) + rng.choice(passages)[: rng.randint(80, 400)])
     texts += [texts[20], texts[20], texts[21][:-1] + "!", texts[12][500:2500]]
     docs = documents(texts).withColumn("runs", F.lit("own")).repartition(5)
-    found = {r.doc_id: r.runs for r in repeats.repeated_runs(docs).collect()}
+    found = {r.doc_id: r.repeated_runs for r in repeats.with_runs(docs).collect()}
     assert [repeats.cut(t, found.get(i))[0] for i, t in enumerate(texts)] == brute_force(texts)
     left = repeats.without_repeats(docs)
     assert left.columns == docs.columns and left.count() == len(texts)
