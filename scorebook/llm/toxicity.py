@@ -25,9 +25,11 @@ from scorebook.llm.subwords import BUCKETS, word_ngrams
 from scorebook.sources.tables import read_table
 
 #: Labelled documents of each class that the model is fitted on at most; counts of each class weight them.
-MAX_PER_CLASS = 4000
+MAX_PER_CLASS = 8_000
 #: Smallest difference between the classes, in standard errors, at which an n-gram gets a vector.
 MIN_CONTRAST = 4.0
+#: N-grams with a vector at most: those that differ most.
+MAX_NGRAMS = 1_000
 DIMENSIONS = 8
 #: N-grams without a signal that every average includes, so that one n-gram alone decides nothing.
 PADDING = 20.0
@@ -46,8 +48,7 @@ class ToxicityModel:
         push = self.vectors @ (self.weights[:, 1] - self.weights[:, 0]) * SCALE
         margins = np.zeros(len(texts))
         for i, text in enumerate(texts):
-            rows = self.slots[word_ngrams(text)]
-            rows = rows[rows >= 0]
+            rows = _slots(self.slots, text)
             margins[i] = push[rows].sum() / (len(rows) + PADDING)
         return pd.Series(1 / (1 + np.exp(-np.clip(margins + self.bias[1] - self.bias[0], -50, 50))))
 
@@ -57,51 +58,71 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _ngrams(texts: pd.Series) -> pd.Series:
-    return pd.Series([word_ngrams(t) for t in texts])
-
-
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_per_class: int = MAX_PER_CLASS) -> ToxicityModel:
     """Fit on at most ``max_per_class`` documents of each class, chosen by a hash of their ids."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("y")).where("y in (0, 1)").distinct()
     totals = {r.y: r["count"] for r in known.groupBy("y").count().collect()}
     chosen = [known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for y in (0, 1)]
     texts = docs.select("doc_id", "text").where("text is not null")
-    sample = (
-        texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # 2 x max_per_class ids
-        .select("doc_id", "y", _ngrams("text").alias("ngrams"))
-        .toPandas()
-        .sort_values(["doc_id", "y"])
-    )
-    y = sample.y.to_numpy(float)
-    return fit(list(sample.ngrams), y, np.where(y == 1, totals.get(1, 0), totals.get(0, 0)))
-
-
-def fit(ngrams: list[np.ndarray], y: np.ndarray, class_total: np.ndarray, epochs: int = 150) -> ToxicityModel:
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # 2 x max_per_class ids
+    slots = informative(sample)
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def known_slots(texts: pd.Series) -> pd.Series:
+        return pd.Series([_slots(slots, t) for t in texts])
+
+    rows = sample.select("doc_id", "y", known_slots("text").alias("slots")).toPandas().sort_values(["doc_id", "y"])
+    y = rows.y.to_numpy(float)
+    return fit(list(rows.slots), y, np.where(y == 1, totals.get(1, 0), totals.get(0, 0)), slots)
+
+
+def _slots(slots: np.ndarray, text: str | None) -> np.ndarray:
+    found = slots[word_ngrams(text)]
+    return found[found >= 0]
+
+
+def informative(sample: DataFrame) -> np.ndarray:
+    """Number the buckets whose share of documents differs between the classes; -1 for the others."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for y, text in zip(batch.y, batch.text, strict=True):
+                counts[y, word_ngrams(text)] += 1
+        bucket = np.flatnonzero(counts.any(0))
+        yield pd.DataFrame({"bucket": bucket, "clean": counts[0, bucket], "toxic": counts[1, bucket]})
+
+    sizes = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}
+    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    slots = np.full(BUCKETS, -1, np.int32)
+    if n_clean and n_toxic:
+        pooled = (F.col("toxic") + F.col("clean") + 1) / (n_clean + n_toxic + 2)
+        contrast = (F.col("toxic") + 0.5) / (n_toxic + 1) - (F.col("clean") + 0.5) / (n_clean + 1)
+        counts = sample.select("y", "text").mapInPandas(counted, "bucket int, clean long, toxic long")
+        counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        error = F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean))
+        strength = counts.select("bucket", (F.abs(contrast) / error).alias("strength")).where(F.col("strength") > MIN_CONTRAST)
+        chosen = sorted(r.bucket for r in strength.orderBy(F.desc("strength"), "bucket").limit(MAX_NGRAMS).collect())
+        slots[chosen] = np.arange(len(chosen))
+    return slots
+
+
+def fit(features: list[np.ndarray], y: np.ndarray, class_total: np.ndarray, slots: np.ndarray, epochs: int = 150) -> ToxicityModel:
     """Vectors and softmax weights by full-batch Adam; ``class_total`` is the size of each row's class in the corpus."""
-    n_toxic, n_clean = y.sum(), (1 - y).sum()
-    slots, rng = np.full(BUCKETS, -1, np.int32), np.random.default_rng(0)
-    if not n_toxic or not n_clean:
+    n_toxic, n_clean, n_slots = y.sum(), (1 - y).sum(), int(slots.max()) + 1
+    rng = np.random.default_rng(0)
+    if not n_toxic or not n_clean or not n_slots:
         share = (n_toxic + 0.5) / (len(y) + 1) if len(y) else 0.0
         bias = np.array([0.0, np.log(share / (1 - share)) if share else -50.0])
-        return ToxicityModel(slots, np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), bias)
-
-    row, bucket = np.repeat(np.arange(len(y)), [len(g) for g in ngrams]), np.concatenate(ngrams).astype(np.int64)
-    in_toxic, in_all = np.bincount(bucket, y[row], BUCKETS), np.bincount(bucket, minlength=BUCKETS)
-    pooled = (in_all + 1) / (len(y) + 2)
-    contrast = (in_toxic + 0.5) / (n_toxic + 1) - (in_all - in_toxic + 0.5) / (n_clean + 1)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean)) + 1e-12
-    chosen = np.flatnonzero(np.abs(contrast) > MIN_CONTRAST * error)
-    slots[chosen] = np.arange(len(chosen))
-    slot = slots[bucket]
-    row, slot = row[slot >= 0], slot[slot >= 0]
+        return ToxicityModel(slots, np.zeros((n_slots, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), bias)
 
+    row = np.repeat(np.arange(len(y)), [len(f) for f in features])
+    slot = np.concatenate(features).astype(np.int64)
     size = SCALE / (np.bincount(row, minlength=len(y)) + PADDING)
     importance = class_total / np.where(y == 1, n_toxic, n_clean)
     importance = (importance / importance.sum())[:, None]
     target = np.stack([1 - y, y], 1)
-    parameters = [rng.normal(0, 0.1, (len(chosen), DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
+    parameters = [rng.normal(0, 0.1, (n_slots, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
     by_column = lambda at, values, n: np.stack([np.bincount(at, v, n) for v in values.T], 1)
     for step in range(1, epochs + 1):
@@ -111,7 +132,7 @@ def fit(ngrams: list[np.ndarray], y: np.ndarray, class_total: np.ndarray, epochs
         odds = np.exp(logits - logits.max(1, keepdims=True))
         wrong = (odds / odds.sum(1, keepdims=True) - target) * importance
         back = wrong @ weights.T * size[:, None]
-        gradients = [by_column(slot, back[row], len(chosen)) + 1e-7 * vectors, average.T @ wrong + 1e-4 * weights, wrong.sum(0)]
+        gradients = [by_column(slot, back[row], n_slots) + 1e-7 * vectors, average.T @ wrong + 1e-4 * weights, wrong.sum(0)]
         for p, g, m, s in zip(parameters, gradients, means, squares, strict=True):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
