@@ -4,21 +4,20 @@ A fold is a holdout season.  Its training rows are the seasons just before
 it, so rows are replicated once per fold they train (``explode`` of the fold
 range, no join).  Logistic candidates are fitted for every (league, fold)
 block in one block-diagonal fit (see :mod:`scorebook.operators.models`);
-forests, which cannot be separated, are fitted once per fold on all leagues,
-submitted from a small thread pool so the folds' Spark jobs overlap.
+trees are grown for every block in a task of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.operators import evaluation, models
+from scorebook.operators import evaluation, models, trees
 from scorebook.operators.modeling import RECENCY_SLOPE
+from scorebook.session import cut_lineage
 
 FIRST_HOLDOUT = 2016
 
@@ -26,12 +25,13 @@ FIRST_HOLDOUT = 2016
 @dataclass(frozen=True)
 class Candidate:
     name: str
-    model: str  # "logistic" or "forest"
+    model: str  # "logistic", "forest" or "boosted"
     window: int
     features: tuple[str, ...]
     penalty: str = "l1"
     c: float = 0.1
     params: dict = field(default_factory=dict, hash=False, compare=False)
+    categorical: tuple[str, ...] = ()
 
 
 def fold_rows(features: DataFrame, window: int, first_holdout: int = FIRST_HOLDOUT,
@@ -42,49 +42,44 @@ def fold_rows(features: DataFrame, window: int, first_holdout: int = FIRST_HOLDO
     else:
         # The latest season per league: a small aggregate joined back, not a window over a whole league.
         latest = features.groupBy("league_id").agg(F.max("season").alias("_last"))
-        f = features.join(F.broadcast(latest), "league_id")
+        f = features.join(latest, "league_id")
     train = f.withColumn("fold", F.explode(F.sequence(F.col("season") + 1, F.col("season") + window))).where(
         (F.col("fold") >= first_holdout) & (F.col("fold") <= F.col("_last"))).drop("_last")
-    w = Window.partitionBy("league_id", "fold")
-    train = train.withColumn("weight", 1.0 + RECENCY_SLOPE * (F.col("season") - F.min("season").over(w)))
+    train = _weighted(train)
     test = f.where((F.col("season") >= first_holdout) & (F.col("season") <= F.col("_last"))).withColumn(
         "fold", F.col("season")).drop("_last")
     return train, test
 
 
-def score_candidate(cand: Candidate, train: DataFrame, test: DataFrame, block: Sequence[str] = ("league_id", "fold"),
-                    pool: ThreadPoolExecutor | None = None) -> DataFrame:
-    """Holdout probabilities ``p`` of one candidate for every fold."""
-    block = list(block)
-    enc = models.fit_encoding(train, list(cand.features), block)
-    tr = models.encode(train, enc)
-    te = models.encode(test, enc)
-    if cand.model == "logistic":
-        model = models.fit_block_logistic(tr, block, cand.penalty, cand.c)
-        return models.predict(model, te, block)
-    folds = sorted(r["fold"] for r in tr.select("fold").distinct().collect())
+def _weighted(train: DataFrame) -> DataFrame:
+    """Adds ``weight``, which grows with the season within each league and fold."""
+    first = train.groupBy("league_id", "fold").agg(F.min("season").alias("_first"))
+    return train.join(first, ["league_id", "fold"]).withColumn(
+        "weight", 1.0 + RECENCY_SLOPE * (F.col("season") - F.col("_first"))).drop("_first")
 
-    def one(fold):
-        m = models.fit_pooled_trees(tr.where(F.col("fold") == fold), cand.model, **cand.params)
-        return models.predict_trees(m, te.where(F.col("fold") == fold))
 
-    parts = list(pool.map(one, folds)) if pool else [one(x) for x in folds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def score_candidate(cand: Candidate, train: DataFrame, test: DataFrame,
+                    block: Sequence[str] = ("league_id", "fold")) -> DataFrame:
+    """Holdout probabilities ``p`` of one candidate for every fold, written once."""
+    block = list(block)
+    enc = models.fit_encoding(train, list(cand.features), block, cand.categorical)
+    tr, te = cut_lineage(models.encode(train, enc)), cut_lineage(models.encode(test, enc))
+    if cand.model == "logistic":
+        scored = models.predict(models.fit_block_logistic(tr, block, cand.penalty, cand.c), te, block)
+    else:
+        scored = trees.predict_trees(trees.fit_trees(tr, cand.model, block, **cand.params), te, cand.model, block)
+    # A season without training rows has no forecast.
+    scored = scored.join(tr.select(*block).distinct(), block, "left_semi")
+    return cut_lineage(scored.select("league_id", "fold", "match_id", "team_a", "season", "label", "p"))
 
 
 def walk_forward(features: DataFrame, candidates: Sequence[Candidate], baselines: DataFrame | None = None,
-                 first_holdout: int = FIRST_HOLDOUT, threads: int = 4) -> DataFrame:
+                 first_holdout: int = FIRST_HOLDOUT) -> DataFrame:
     """Metrics per (league, candidate, holdout season) for model candidates and one-feature baselines."""
     preds = []
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for cand in candidates:
-            train, test = fold_rows(features, cand.window, first_holdout)
-            p = score_candidate(cand, train, test, pool=pool)
-            preds.append(p.select("league_id", "match_id", "team_a", "season", "label", "p").withColumn(
-                "candidate", F.lit(cand.name)))
+    for cand in candidates:
+        p = score_candidate(cand, *fold_rows(features, cand.window, first_holdout))
+        preds.append(p.drop("fold").withColumn("candidate", F.lit(cand.name)))
     if baselines is not None:
         preds.append(baselines.where(F.col("season") >= first_holdout).select(
             "league_id", "match_id", "team_a", "season", "label", "p", F.col("baseline").alias("candidate")))
@@ -117,29 +112,19 @@ def quality_gate(by_season: DataFrame, leaderboard: DataFrame, primary: str, val
     )
 
 
-def grid_search(features: DataFrame, candidates: Sequence[Candidate], holdout: int, windows: Sequence[int],
-                top: int = 25, threads: int = 4) -> DataFrame:
+def grid_search(features: DataFrame, candidates: Sequence[Candidate], holdout: int, windows: Sequence[int]) -> DataFrame:
     """Holdout accuracy, fixture accuracy and AUC per (league, configuration, window), ranked.
 
-    Configurations are fitted for every window at once: the fold key is the
+    Every result is returned, with its rank.  Configurations are fitted for every window at once: the fold key is the
     window length, all folds share the one holdout season.
     """
     preds = []
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for order, cand in enumerate(candidates):
-            trains, tests = [], []
-            for wdw in windows:
-                tr = features.where(F.col("season").between(holdout - wdw, holdout - 1)).withColumn("fold", F.lit(wdw))
-                w = Window.partitionBy("league_id", "fold")
-                trains.append(tr.withColumn("weight", 1.0 + RECENCY_SLOPE * (F.col("season") - F.min("season").over(w))))
-                tests.append(features.where(F.col("season") == holdout).withColumn("fold", F.lit(wdw)))
-            train, test = trains[0], tests[0]
-            for a, b in zip(trains[1:], tests[1:]):
-                train, test = train.unionByName(a), test.unionByName(b)
-            p = score_candidate(cand, train, test, pool=pool)
-            preds.append(p.select("league_id", "match_id", "team_a", "season", "label", "p",
-                                  F.col("fold").alias("window")).withColumns(
-                {"config": F.lit(cand.name), "grid_order": F.lit(order)}))
+    folds = features.withColumn("fold", F.explode(F.array(*map(F.lit, windows))))
+    train = cut_lineage(_weighted(folds.where(F.col("season").between(holdout - F.col("fold"), holdout - 1))))
+    test = folds.where(F.col("season") == holdout)
+    for order, cand in enumerate(candidates):
+        preds.append(score_candidate(cand, train, test).withColumnRenamed("fold", "window").withColumns(
+            {"config": F.lit(cand.name), "grid_order": F.lit(order)}))
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)
@@ -148,6 +133,6 @@ def grid_search(features: DataFrame, candidates: Sequence[Candidate], holdout: i
          .join(evaluation.fixture_accuracy(allp, by), list(by), "left"))
     w = Window.partitionBy("league_id").orderBy(F.col("accuracy").desc(), F.col("grid_order").asc(),
                                                 F.col("window").asc())
-    ranked = m.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    ranked = m.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select("league_id", "rank", "config", "window", "accuracy", "fixture_accuracy", "auc", "rows",
                          (F.col("rank") == 1).alias("best"))

@@ -128,17 +128,17 @@ def calibration_error(pred: DataFrame, by: Sequence[str] = BY, bins: int = 10) -
 
 
 def fixture_accuracy(pred: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Share of two-row matches whose higher-p row (ties: first team alphabetically) has label 1."""
+    """Share of two-row matches whose higher-p row (ties: first team alphabetically) has label 1; null without such a match."""
     per_match = pred.groupBy(*by, "match_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min(F.struct((-F.col("p")).alias("np"), F.col("team_a").alias("t"), F.col("label").alias("l"))).alias("_pick"),
     )
-    counted = per_match.where(F.col("_rows") == 2)
-    agg = counted.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum((F.col("_pick.l") == 1).cast("int")).alias("_correct"),
+    pair = F.col("_rows") == 2
+    agg = per_match.groupBy(*by).agg(
+        F.count_if(pair).alias("pairs"),
+        F.count_if(pair & (F.col("_pick.l") == 1)).alias("_correct"),
     )
-    return agg.select(*by, (F.col("_correct") / F.col("pairs")).alias("fixture_accuracy"),
+    return agg.select(*by, F.try_divide("_correct", "pairs").alias("fixture_accuracy"),
                       F.col("pairs").cast("bigint"))
 
 

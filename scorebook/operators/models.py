@@ -15,8 +15,7 @@ each league ``l``.  Crossing the league one-hot with the league vector
 problems, so one distributed fit replaces a loop of small fits.  The
 intercept slot holds a large constant, which makes its penalty negligible.
 The same trick keys blocks by ``(league, fold)`` for backtests and grid
-searches.  Tree ensembles cannot be separated this way; they are fitted on
-the pooled rows of all leagues (their per-league encodings kept).
+searches.  Tree ensembles are fitted block by block in :mod:`scorebook.operators.trees`.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +34,6 @@ from pyspark.sql import functions as F
 from scorebook.operators.modeling import CATEGORICAL_COLUMNS, scaling_stats
 
 INTERCEPT_SCALE = 1000.0
-SEED = 42
 
 
 @dataclass
@@ -54,23 +52,24 @@ class Encoding:
 
     def offsets(self) -> dict[str, int]:
         out, pos = {}, len(self.numeric)
-        for c in CATEGORICAL_COLUMNS:
+        for c in self.widths:
             out[c] = pos
             pos += self.widths[c]
         return out
 
 
-def fit_encoding(train: DataFrame, numeric: Sequence[str], block: Sequence[str] = ("league_id",)) -> Encoding:
+def fit_encoding(train: DataFrame, numeric: Sequence[str], block: Sequence[str] = ("league_id",),
+                 categorical: Sequence[str] = CATEGORICAL_COLUMNS) -> Encoding:
     """Learn medians, means, deviations and vocabularies from training rows, per block."""
     block = list(block)
     stats = scaling_stats(train, list(numeric), block)
     vals = train.select(*block, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL_COLUMNS
-    ])).alias("kv")).select(*block, "kv.column", "kv.value").where(F.col("value").isNotNull()).distinct()
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in categorical or CATEGORICAL_COLUMNS
+    ])).alias("kv")).select(*block, "kv.column", "kv.value").where(F.col("value").isNotNull() & F.lit(bool(categorical))).distinct()
     w = Window.partitionBy(*block, "column").orderBy("value")
     vocab = vals.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     sizes = vocab.groupBy("column").agg(F.max("idx").alias("m")).collect()
-    widths = {c: 0 for c in CATEGORICAL_COLUMNS}
+    widths = {c: 0 for c in categorical}
     for r in sizes:
         widths[r["column"]] = int(r["m"]) + 1
     return Encoding(list(numeric), stats, vocab, widths, block)
@@ -86,20 +85,21 @@ def encode(rows: DataFrame, enc: Encoding) -> DataFrame:
         F.col("column"), F.struct("median", "mean", "scale")))).alias("_stats"))
     vocab = enc.vocab.groupBy(*enc.block).agg(*[
         F.map_from_entries(F.collect_list(F.when(F.col("column") == c, F.struct("value", "idx")))).alias(f"_voc_{c}")
-        for c in CATEGORICAL_COLUMNS])
-    out = rows.join(stats, enc.block, "left").join(vocab, enc.block, "left")
+        for c in enc.widths]) if enc.widths else None
+    out = rows.join(stats, enc.block, "left")
+    out = out.join(vocab, enc.block, "left") if enc.widths else out
     num = []
     for c in enc.numeric:
         st = F.col("_stats")[c]
         num.append(F.coalesce((F.coalesce(F.col(c).cast("double"), st["median"]) - st["mean"]) / st["scale"],
                               F.lit(0.0)))
     parts = [F.array(*num)]
-    for c in CATEGORICAL_COLUMNS:
+    for c in enc.widths:
         n = enc.widths[c]
         if n:
             parts.append(_one_hot(F.col(f"_voc_{c}")[F.col(c)], n))
     parts.append(F.array(F.lit(INTERCEPT_SCALE)))
-    return out.withColumn("x", F.concat(*parts)).drop("_stats", *[f"_voc_{c}" for c in CATEGORICAL_COLUMNS])
+    return out.withColumn("x", F.concat(*parts)).drop("_stats", *[f"_voc_{c}" for c in enc.widths])
 
 
 def _one_hot(idx, n: int):
@@ -113,7 +113,7 @@ def position_names(enc: Encoding) -> DataFrame:
     offs = enc.offsets()
     cats = enc.vocab.select(
         *enc.block,
-        (F.col("idx") + F.element_at(F.create_map(*[x for c in CATEGORICAL_COLUMNS for x in (F.lit(c), F.lit(offs[c]))]),
+        (F.col("idx") + F.element_at(F.create_map(*[x for c in enc.widths for x in (F.lit(c), F.lit(offs[c]))]),
                                      F.col("column"))).cast("int").alias("position"),
         F.concat(F.col("column"), F.lit("="), F.col("value")).alias("name"),
     )
@@ -167,11 +167,15 @@ def fit_block_logistic(train: DataFrame, block: Sequence[str] = ("league_id",),
 
 
 def predict(model: PipelineModel, rows: DataFrame, block: Sequence[str] = ("league_id",)) -> DataFrame:
-    """Adds ``p``: the model's probability that label = 1.  Rows of unseen blocks get p = null."""
-    width = model.stages[2].getOrDefault("inputCols") and _model_width(model)
-    scored = model.transform(with_block(rows, block, width).withColumn("label", F.col("label").cast("double")))
-    keep = [c for c in rows.columns]
-    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("p"))
+    """Adds ``p``: the model's probability that label = 1.
+
+    A block without training rows has no coefficients, so its rows get 0.5.
+    """
+    named = with_block(rows, block, _model_width(model)).withColumn("_label", F.col("label")).drop("label")
+    known = F.col("_block").isin(list(model.stages[0].labels))
+    scored = model.transform(named.where(known)).withColumn("p", vector_to_array(F.col("probability"))[1])
+    columns = [F.col("_label").alias("label") if c == "label" else F.col(c) for c in rows.columns]
+    return scored.select(*columns, "p").unionByName(named.where(~known).select(*columns, F.lit(0.5).alias("p")))
 
 
 def _model_width(model: PipelineModel) -> int:
@@ -190,28 +194,6 @@ def block_coefficients(model: PipelineModel, width: int) -> DataFrame:
     return spark.createDataFrame(rows, "_block string, position int, coefficient double")
 
 
-def fit_pooled_trees(train: DataFrame, kind: str = "forest", **params) -> PipelineModel:
-    """A random forest or boosted trees fitted on all blocks' rows together."""
-    t = train.withColumn("features", array_to_vector(F.col("x"))).select(
-        "features", F.col("label").cast("double").alias("label"), F.col("weight").cast("double").alias("weight"))
-    if kind == "forest":
-        est = RandomForestClassifier(
-            numTrees=params.get("trees", 300), maxDepth=params.get("depth", 2),
-            minInstancesPerNode=params.get("min_leaf", 8), featureSubsetStrategy="sqrt",
-            bootstrap=params.get("bootstrap", True), weightCol="weight", seed=SEED)
-    else:
-        est = GBTClassifier(
-            maxIter=params.get("rounds", 180), maxDepth=params.get("depth", 4), stepSize=params.get("rate", 0.05),
-            subsamplingRate=params.get("sample", 0.9), minInstancesPerNode=params.get("min_leaf", 1),
-            weightCol="weight", seed=SEED)
-    return Pipeline(stages=[est]).fit(t)
-
-
-def predict_trees(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows.withColumn("features", array_to_vector(F.col("x"))))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("p"))
-
-
 def save_models(path: str, models: dict[str, PipelineModel], manifest: dict) -> None:
     """Save fitted pipelines and a one-row JSON manifest next to them."""
     spark = SparkSession.getActiveSession()
@@ -223,3 +205,7 @@ def save_models(path: str, models: dict[str, PipelineModel], manifest: dict) ->
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def load_manifest(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(f"{path.rstrip('/')}/manifest").first()[0])

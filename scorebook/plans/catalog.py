@@ -7,7 +7,7 @@ tables through :func:`scorebook.plans.context.build_for`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators import history, scorecards, standings
@@ -340,10 +340,12 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
 
     b = build_for(spark, root)
     enc = b.encoding
-    names = models.position_names(enc)
+    # Vectors are as wide as the widest league needs; a league's own positions have no gaps.
+    w = Window.partitionBy("league_id").orderBy("position")
+    names = models.position_names(enc).where(F.col("name") != "intercept").withColumn("own", F.row_number().over(w) - 1)
     long = b.encoded.select(*ROW_KEY, F.posexplode("x").alias("position", "value"))
-    return long.join(names, ["league_id", "position"]).where(F.col("name") != "intercept").select(
-        *ROW_KEY, F.col("position").cast("int"), "name", "value")
+    return long.join(names, ["league_id", "position"]).select(
+        *ROW_KEY, F.col("own").cast("int").alias("position"), "name", "value")
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -354,18 +356,20 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
-    from scorebook.operators import models
+    """One forest for each league, scoring every feature row."""
+    from scorebook.operators import trees
 
     b = build_for(spark, root)
-    return models.predict_trees(b.forest_model, b.encoded).select(*ROW_KEY, "p")
+    return trees.predict_trees(b.forest_model, b.encoded, "forest").select(*ROW_KEY, "p")
 
 
 def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
-    from scorebook.operators import models
+    """Boosted trees for each league, scoring every feature row."""
+    from scorebook.operators import models, trees
 
     b = build_for(spark, root)
     x = models.encode(b.training_set, b.live_encoding)
-    return models.predict_trees(b.explainer_model, x).select(*ROW_KEY, "p")
+    return trees.predict_trees(b.explainer_model, x, "boosted").select(*ROW_KEY, "p")
 
 
 # ---------------------------------------------------------------- projection
@@ -393,8 +397,6 @@ def title_odds(spark: SparkSession, root: str) -> DataFrame:
 
 def train_and_validate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit on the train window, score the validation season, refit live models and save them all."""
-    import json
-
     from scorebook.operators import models
     from scorebook.session import output_dir, publish
 
@@ -412,12 +414,11 @@ def train_and_validate(spark: SparkSession, root: str, out_dir: str | None = Non
         "primary": {"model": "logistic", "penalty": "l1", "C": 0.1, "role": "train"},
         "live": {"model": "logistic", "penalty": "l1", "C": 0.1, "role": "live"},
         "explainer": {"model": "boosted", "rounds": 180, "depth": 4, "rate": 0.05, "sample": 0.9, "role": "live"},
-        "training_ranges": f"{out}/training_ranges",
+        "training_seasons": {  # one entry for each league and role
+            f"{r.league_id}/{r.role}": [r.first_season, r.last_season] for r in ranges.collect()},
     }
-    models.save_models(out, {"live_logistic": b.live_logistic_model, "explainer": b.explainer_model,
-                             "primary_logistic": b.logistic_model}, manifest)
-    publish(ranges, f"{out}/training_ranges")
-    json.dumps(manifest)
+    models.save_models(out, {"live_logistic": b.live_logistic_model, "primary_logistic": b.logistic_model}, manifest)
+    publish(b.explainer_model, f"{out}/explainer")
     return publish(pred, f"{out}/validation_predictions")
 
 
@@ -494,6 +495,8 @@ def grid_search(spark: SparkSession, root: str, holdout: int = 2025, feature_set
           params={"trees": 400, "depth": 3, "min_leaf": 10, "bootstrap": False}),
         C("boosted_150_d2_r0.03", "boosted", 0, cols,
           params={"rounds": 150, "depth": 2, "rate": 0.03, "sample": 0.8, "min_leaf": 10}),
+        C("boosted_200_d3_r0.03", "boosted", 0, cols,
+          params={"rounds": 200, "depth": 3, "rate": 0.03, "min_leaf": 15}),
     ]
     return backtest.grid_search(feats, grid, holdout, windows=range(2, 7))
 
@@ -601,8 +604,6 @@ def predict_upcoming(spark: SparkSession, root: str, out_dir: str | None = None)
 def forecast_digest(spark: SparkSession, root: str, next_fixtures: int = 10, top_teams: int = 10) -> DataFrame:
     """One report row per league: validation metrics, the next fixtures with their forecasts
     and the highest title odds (both lists bounded by their parameters)."""
-    from pyspark.sql import Window
-
     from scorebook.operators import evaluation
 
     vp = validation_predictions(spark, root).where(F.col("p").isNotNull())
@@ -632,19 +633,15 @@ def forecast_digest(spark: SparkSession, root: str, next_fixtures: int = 10, top
 
 
 def tree_contributions(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
-    """Top Shapley contributions of the boosted explainer model for every upcoming fixture.
+    """Top Shapley contributions of each league's boosted explainer model for every upcoming fixture.
 
-    Contributions are in log-odds of side A winning: MLlib's boosted trees
-    score ``p = 1 / (1 + exp(-2 m))`` for the ensemble margin ``m``, so
-    margins are doubled; ``base + sum(contributions) = logit(p)``.
+    Contributions are in log-odds of side A winning: ``base + sum(contributions) = logit(p)``.
     """
     from scorebook.operators import models, shapley
-    from scorebook.session import checkpoint_dir
 
     b = build_for(spark, root)
     rows = models.encode(b.fixture_features, b.live_encoding)
-    nodes = shapley.node_table(spark, b.explainer_model.stages[-1], checkpoint_dir(spark))
-    explained = shapley.explain_rows(rows, nodes, ("league_id", "match_id", "team_a", "team_b"), scale=2.0, top=top)
+    explained = shapley.explain_rows(rows, b.explainer_model, ("league_id", "match_id", "team_a", "team_b"), top=top)
     names = models.position_names(b.live_encoding).select(
         F.col("league_id").cast(rows.schema["league_id"].dataType).alias("league_id"), "position", "name")
     return shapley.named_contributions(explained, names, ("league_id", "match_id", "team_a", "team_b"))

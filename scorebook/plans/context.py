@@ -371,17 +371,17 @@ class LeagueBuild:
 
     @cached_property
     def forest_model(self):
-        from scorebook.operators import models
+        from scorebook.operators import models, trees
 
         train = models.encode(self.weighted_role("train"), self.encoding)
-        return models.fit_pooled_trees(train, "forest", trees=300, depth=2, min_leaf=8)
+        return cut_lineage(trees.fit_trees(train, "forest", trees=300, depth=2, min_leaf=8))
 
     @cached_property
     def explainer_model(self):
-        from scorebook.operators import models
+        from scorebook.operators import models, trees
 
         live = models.encode(self.weighted_role("live"), self.live_encoding)
-        return models.fit_pooled_trees(live, "boosted", rounds=180, depth=4, rate=0.05, sample=0.9)
+        return cut_lineage(trees.fit_trees(live, "boosted", rounds=180, depth=4, rate=0.05, sample=0.9))
 
     @cached_property
     def fixture_predictions(self) -> DataFrame:
@@ -420,11 +420,14 @@ class LeagueBuild:
     # Backtests.
     def candidates(self):
         from scorebook.operators.backtest import Candidate
+        from scorebook.operators.modeling import CATEGORICAL_COLUMNS
 
         out = []
         for tag, cols in (("prematch", self.numeric_features), ("toss", self.toss_numeric_features)):
             out.append(Candidate(f"logistic_l1_{tag}", "logistic", 2, tuple(cols), "l1", 0.1))
             out.append(Candidate(f"logistic_l2_{tag}", "logistic", 5, tuple(cols), "l2", 0.05))
+            out.append(Candidate(f"logistic_l2_identity_{tag}", "logistic", 5, tuple(cols), "l2", 0.03,
+                                 categorical=CATEGORICAL_COLUMNS))
             out.append(Candidate(f"forest_{tag}", "forest", 2, tuple(cols),
                                  params={"trees": 300, "depth": 2, "min_leaf": 8}))
         return out

@@ -86,7 +86,4 @@ def test_fixture_accuracy(preds):
             pairs += 1
             pick = m.sort_values(["p", "team_a"], ascending=[False, True]).iloc[0]
             correct += int(pick["label"] == 1)
-        if pairs:
-            assert got[g] == (correct / pairs, pairs)
-        else:
-            assert g not in got
+        assert got[g] == (correct / pairs if pairs else None, pairs)
