@@ -128,8 +128,13 @@ def run_rate_table(spark: SparkSession, root: str, season: int = standings.CURRE
 
 
 def ingest_schedule_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Current fixture row per match from the saved feeds (invalid feeds are quarantined)."""
-    return build_for(spark, root).schedule
+    """Current fixture row per match from the saved feeds; writes the schedule and the refused feeds."""
+    from scorebook.session import output_dir
+    from scorebook.sources import schedule
+
+    b = build_for(spark, root)
+    schedule.write_schedule(b.schedule, schedule.quarantined_feeds(b.table("schedule_feed")), output_dir(spark, "feeds"))
+    return b.schedule
 
 
 def upcoming_fixtures(spark: SparkSession, root: str, season: int = 2026, as_of: str = "2026-05-10") -> DataFrame:
@@ -383,12 +388,21 @@ def playoff_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return build_for(spark, root).champions
 
 
-def title_odds(spark: SparkSession, root: str) -> DataFrame:
-    """Top-four and title chances from simulated runs; leagues under four teams are left out."""
+def title_odds(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Top-four and title chances from simulated runs.
+
+    A league of under four teams has no playoffs.  With ``strict`` it is an
+    error that names the leagues; otherwise they are written to the table
+    ``refused_leagues`` beside the result.
+    """
     from scorebook.operators import projection
+    from scorebook.session import output_dir, publish
 
     b = build_for(spark, root)
-    eligible = b.scenarios.join(projection.small_leagues(b.standings), "league_id", "left_anti")
+    refused = publish(projection.small_leagues(b.standings), output_dir(spark, "refused_leagues"))
+    if strict and (leagues := sorted(r.league_id for r in refused.collect())):
+        raise ValueError(f"leagues with under four teams: {leagues}")
+    eligible = b.scenarios.join(refused, "league_id", "left_anti")
     return projection.title_odds(eligible, b.champions)
 
 

@@ -10,14 +10,14 @@ materialised table instead of re-reading documents.
 
 from __future__ import annotations
 
-import os
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import history, ratings, scorecards
-from scorebook.session import cut_lineage
+from scorebook.session import cut_lineage, output_dir
 from scorebook.sources import match_store
 from scorebook.sources.tables import bounded_broadcast, read_table
 
@@ -25,22 +25,20 @@ _BUILDS: dict[tuple, "LeagueBuild"] = {}
 _LOCK = threading.Lock()
 
 
-def _signature(root: str) -> tuple:
-    """Identity of an input folder: paths, sizes and modification times of its tables."""
+def _signature(spark: SparkSession, root: str) -> tuple:
+    """Identity of an input folder: names, sizes and modification times of its files, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
     items = []
-    for name in sorted(os.listdir(root)) if os.path.isdir(root) else []:
-        p = os.path.join(root, name)
-        try:
-            st = os.stat(p)
-            items.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            continue
-    return tuple(items)
+    while files.hasNext():
+        f = files.next()
+        items.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(items))
 
 
 def build_for(spark: SparkSession, root: str) -> "LeagueBuild":
     """The shared build for ``root`` in this session, created on first use."""
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(root), _signature(root))
+    key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), _signature(spark, root))
     with _LOCK:
         b = _BUILDS.get(key)
         if b is None:
@@ -83,7 +81,8 @@ class LeagueBuild:
     # Match store and per-match tables.
     @cached_property
     def store(self) -> DataFrame:
-        return cut_lineage(match_store.current_documents(self.match_docs))
+        path = output_dir(self.spark, f"match_store/{uuid.uuid4().hex}")  # other builds may still read theirs
+        return match_store.write_store(match_store.current_documents(self.match_docs), path)
 
     @cached_property
     def headers(self) -> DataFrame:

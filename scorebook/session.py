@@ -64,4 +64,4 @@ def publish(df, path: str, partition_by: list[str] | None = None):
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

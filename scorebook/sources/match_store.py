@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.columns import match_id_from_file, parse_loose_date
+from scorebook.session import publish
 
 STORE_COLUMNS = ("league_id", "match_id", "file_name", "landed_at", "info", "innings", "copies")
 
@@ -54,9 +55,10 @@ def document_summary(store: DataFrame) -> DataFrame:
     )
 
 
-def write_store(store: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Persist the nested store as Parquet partitioned by league."""
-    store.write.mode(mode).partitionBy("league_id").parquet(path)
+def write_store(store: DataFrame, path: str) -> DataFrame:
+    """Persist the nested store as Parquet partitioned by league and read it back, so that later jobs
+    read only the columns they need."""
+    return publish(store.hint("rebalance", "league_id"), path, ["league_id"])
 
 
 def store_report(match_docs: DataFrame, store: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame
 def store_state(store: DataFrame) -> DataFrame:
     """Per stored match: latest landing time, distinct landing times and landed rows."""
     return store.select(
-        "league_id", "match_id", "landed_at",
+        F.col("league_id").cast("bigint").alias("league_id"), "match_id", "landed_at",
         F.size(F.array_distinct(F.transform("landings", lambda x: x["landed_at"]))).cast("bigint").alias(
             "version_count"),
         F.aggregate("landings", F.lit(0).cast("bigint"), lambda acc, x: acc + x["rows"]).alias("copies"),

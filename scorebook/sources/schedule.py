@@ -18,8 +18,8 @@ from scorebook.operators.scorecards import canonicalize
 JSONP_PATTERN = r"(?s)^[A-Za-z_$][A-Za-z0-9_$.]*\((.*)\);?$"
 
 FEED_SCHEMA = (
-    "Matchsummary array<struct<MatchID: string, MatchDate: string, MatchStatus: string, MatchOrder: string, "
-    "FirstBattingTeamName: string, SecondBattingTeamName: string, GroundName: string, city: string>>"
+    "array<struct<Matchsummary: array<struct<MatchID: string, MatchDate: string, MatchStatus: string, MatchOrder: string, "
+    "FirstBattingTeamName: string, SecondBattingTeamName: string, GroundName: string, city: string>>>>"
 )
 
 SCHEDULE_COLUMNS = [
@@ -33,12 +33,14 @@ def _parsed(feeds: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     wrapped = body.rlike(JSONP_PATTERN)
     payload = F.when(wrapped, F.regexp_extract(body, JSONP_PATTERN, 1))
+    # Read as the only element of an array, a value with anything behind it is not valid.
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), FEED_SCHEMA)
     return feeds.select(
         "feed_file",
         "fetched_at",
         F.regexp_extract("feed_file", r"feeds/(\d+)/", 1).cast("bigint").alias("league_id"),
         wrapped.alias("wrapped"),
-        F.from_json(payload, FEED_SCHEMA)["Matchsummary"].alias("records"),
+        F.when(F.size(values) == 1, F.get(values, 0)["Matchsummary"]).alias("records"),
     )
 
 
