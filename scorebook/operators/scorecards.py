@@ -193,6 +193,7 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
         F.get(wickets, 0)["kind"].alias("wicket_kind"),
         d["batter"].alias("batter_name"),
         d["non_striker"].alias("non_striker_name"),
+        d["bowler"].alias("bowler_name"),
         F.transform(wickets, lambda w: lookup_id_in(people_c, w["player_out"])).alias("out_ids"),
         F.transform(wickets, lambda w: w["player_out"]).alias("out_names"),
         F.size(F.filter(wickets, lambda w: w["kind"].isin(*BOWLER_CREDITED_KINDS))).cast("int").alias(

@@ -697,3 +697,19 @@ def player_of_match_leaders(spark: SparkSession, root: str) -> DataFrame:
 
     b = build_for(spark, root)
     return tendencies.player_of_match_leaders(b.store, b.headers, b.lineups)
+
+
+def batting_leaders(spark: SparkSession, root: str, season: int = standings.CURRENT_SEASON) -> DataFrame:
+    """Every batter of the season in each league, ranked by runs."""
+    from scorebook.operators import leaders
+
+    b = build_for(spark, root)
+    return leaders.batting_leaders(b.batting_cards, b.lineups, b.headers, season)
+
+
+def bowling_leaders(spark: SparkSession, root: str, season: int = standings.CURRENT_SEASON) -> DataFrame:
+    """Every bowler of the season in each league, ranked by wickets and economy."""
+    from scorebook.operators import leaders
+
+    b = build_for(spark, root)
+    return leaders.bowling_leaders(b.bowling_cards, b.deliveries, b.lineups, b.headers, season)
