@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.session import cut_lineage
+from scorebook.llm.storage import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     takes a number of steps in the order of the logarithm of the longest path.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = cut_lineage(edges), None
+    edges, before = written(edges), None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(lowest, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        edges = cut_lineage(smaller.where("a <> b").distinct())
+        edges = written(smaller.where("a <> b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -6,10 +6,13 @@ than a single common token needs: rare shingles one by one, frequent ones in
 pairs, since two alike sets share either a rare token or two frequent ones.
 Documents that meet under a key are verified on their whole sets.
 
-Equal sets count once.  Those that meet under a key are first compared with the
-smallest document there; only documents that are not connected afterwards are
-compared with each other, so a large group of near copies costs one comparison
-for each document and not one for each pair.
+Equal sets count once.  Where many documents meet under a key, they are first
+compared with the smallest one; only documents that are not connected afterwards
+are compared with each other, so a large group of near copies costs one
+comparison for each document and not one for each pair.
+
+Before texts are read for a comparison, 512 parity bits of both sets must differ
+little enough: the bits that differ never outnumber the shingles that differ.
 
 Rarity comes from a table of counts of fixed size over the shingles of all
 documents.  It only sets the order, so its collisions change no result.
@@ -26,18 +29,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.components import components
-from scorebook.session import cut_lineage
+from scorebook.llm.storage import written
 from scorebook.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
 #: Cells of the count table; two bytes each are broadcast.
-CELLS = 1 << 21
+CELLS = 1 << 20
 _BLOCK = 1 << 16
+#: Bits that tell which documents a comparison may need.
+ID_BITS = 1 << 24
+#: Documents under one key that are compared in all pairs.
+CROWD = 16
 #: A shingle is frequent if its cell holds this much more than the average cell.
 FREQUENT = 64
 #: Sets up to this size publish pairs of frequent shingles; longer ones, and those they could match, single ones.
@@ -97,6 +104,12 @@ def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[tuple[np.n
             texts, held, at = [], 0, i + 1
 
 
+def _parity(found: np.ndarray, text: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    """For each text 512 bits in eight columns; a bit tells whether an odd number of shingles falls on it."""
+    count = np.bincount(text * 512 + (_mix(found, 5) >> np.uint64(55)).astype(np.int64), minlength=n_texts * 512)
+    return list(np.packbits((count & 1).astype(np.uint8)).view(np.int64).reshape(n_texts, 8).T)
+
+
 def _set_keys(found: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size and 128-bit fingerprint of the set of each text."""
     size, sums = np.bincount(text, minlength=n_texts), []
@@ -107,24 +120,26 @@ def _set_keys(found: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.nda
     return size, *sums
 
 
-SUMMARY = "doc_id long, n_shingles long, set_a long, set_b long, block int, counts binary"
+PARITY = [f"parity_{i}" for i in range(8)]
+SUMMARY = f"doc_id long, n_shingles long, set_a long, set_b long, {' long, '.join(PARITY)} long, block int, counts binary"
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, then this task's counts in blocks."""
     counts = np.zeros(CELLS, np.uint32)
-    types = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
-    rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_shingles", "set_a", "set_b", "block", "counts"])
+    names = ["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "block", "counts"]
+    types = [pa.int64()] * 12 + [pa.int32(), pa.binary()]
+    rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
     for batch in batches:
         for ids, texts in _portions(batch):
             found, text = shingles(texts)
             np.add.at(counts, (found % np.uint64(CELLS)).astype(np.int64), 1)
             none = [None] * len(ids)
-            yield rows(ids, *_set_keys(found, text, len(texts)), none, none)
+            yield rows(ids, *_set_keys(found, text, len(texts)), *_parity(found, text, len(texts)), none, none)
     blocks = [(i, counts[i * _BLOCK : (i + 1) * _BLOCK]) for i in range(CELLS // _BLOCK)]
-    blocks = [(i, b.tobytes()) for i, b in blocks if b.any()]
+    blocks = [(i, np.minimum(b, 65535).astype(np.uint16).tobytes()) for i, b in blocks if b.any()]
     none = [None] * len(blocks)
-    yield rows(none, none, none, none, [i for i, _ in blocks], [b for _, b in blocks])
+    yield rows(*[none] * 12, [i for i, _ in blocks], [b for _, b in blocks])
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +148,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
             total = sums.setdefault(block, np.zeros(_BLOCK, np.uint64))
-            total += np.frombuffer(counts.as_buffer(), np.uint32)
+            total += np.frombuffer(counts.as_buffer(), np.uint16)
     yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["block", "counts"])
 
 
@@ -168,27 +183,55 @@ def keys(found: np.ndarray, text: np.ndarray, table: np.ndarray) -> tuple[np.nda
     return np.concatenate(out), np.concatenate(owner)
 
 
+MEETINGS = "key long, doc_id long, size int, leader long, leader_size int, crowded boolean"
+
+
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read rows in order of key and document; keep keys of several documents, with the smallest of them."""
-    held, sent = None, False  # the first row of the last key
+    """Read rows in order of key and document and tell who meets whom.
+
+    A key of up to ``CROWD`` documents gives every pair of them.  A crowded one
+    gives each document with the first, which keeps its rows as many as it has.
+    """
+
+    def told(rows: pd.DataFrame, leader: tuple[int, int, int] | None) -> pd.DataFrame:
+        key, doc, size = (rows[c].to_numpy() for c in ("key", "doc_id", "size"))
+        group = np.cumsum(np.concatenate(([True], key[1:] != key[:-1]))) - 1
+        crowded = (np.bincount(group) > CROWD)[group] | (key == leader[0] if leader else False)
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))[group]
+        to, to_size = doc[first], size[first]
+        if leader:
+            own = key == leader[0]
+            to, to_size = np.where(own, leader[1], to), np.where(own, leader[2], to_size)
+        out = [pd.DataFrame({"key": key, "doc_id": doc, "size": size, "leader": to, "leader_size": to_size, "crowded": True})[crowded]]
+        for step in range(1, CROWD):
+            one, two = np.arange(len(key) - step), np.arange(step, len(key))
+            fits = (key[one] == key[two]) & ~crowded[two] & (np.minimum(size[one], size[two]) * 100 >= np.maximum(size[one], size[two]) * PERCENT)
+            one, two = one[fits], two[fits]
+            out.append(pd.DataFrame({"key": key[two], "doc_id": doc[two], "size": size[two], "leader": doc[one], "leader_size": size[one], "crowded": False}))
+        return pd.concat(out).drop_duplicates(["key", "doc_id", "leader"])
+
+    held, leader = None, None  # the last key's rows while they may be few, or its first document
     for batch in batches:
         rows = batch.to_pandas()
-        rows = rows if held is None else pd.concat([held, rows])
-        if len(rows):
-            key = rows.key.to_numpy()
-            fresh = np.concatenate(([True], key[1:] != key[:-1]))
-            group, starts = np.cumsum(fresh) - 1, np.flatnonzero(fresh)
-            several = np.bincount(group) > 1
-            several[0] |= sent
-            out = several[group]
-            out[0] &= not sent
-            rows["leader"], rows["leader_size"] = rows.doc_id.to_numpy()[starts[group]], rows["size"].to_numpy()[starts[group]]
-            held, sent = rows.iloc[[starts[-1]]][["key", "doc_id", "size"]], bool(several[-1])
-            yield pa.RecordBatch.from_pandas(rows[out], preserve_index=False)
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+        if not len(rows):
+            continue
+        last = rows.key.to_numpy() == rows.key.iloc[-1]
+        going_on = leader is not None and leader[0] == rows.key.iloc[-1]
+        ready = rows if going_on or last.sum() > CROWD else rows[~last]
+        if len(ready):
+            yield pa.RecordBatch.from_pandas(told(ready, leader), preserve_index=False)
+        if len(ready) == len(rows):
+            first = rows[last].iloc[0]
+            leader, held = leader if going_on else (int(first.key), int(first.doc_id), int(first["size"])), None
+        else:
+            leader, held = None, rows[last]
+    if held is not None:
+        yield pa.RecordBatch.from_pandas(told(held, None), preserve_index=False)
 
 
 def meetings(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``key``, ``doc_id``, ``size``, ``leader`` and its size, for keys that several documents publish."""
+    """Documents that publish the same key, in pairs of ``doc_id`` and ``leader``; see ``_met``."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def published(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +251,7 @@ def meetings(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
     rows = docs.mapInArrow(published, "key long, doc_id long, size int")
     ordered = rows.repartition("key").sortWithinPartitions("key", "doc_id")
-    return ordered.mapInArrow(_met, "key long, doc_id long, size int, leader long, leader_size int")
+    return ordered.mapInArrow(_met, MEETINGS)
 
 
 def alike(one: str, other: str) -> bool:
@@ -218,45 +261,72 @@ def alike(one: str, other: str) -> bool:
     return bool(both * 100 >= (size.sum() - both) * PERCENT and both)
 
 
-def _sizes_fit(a: str, b: str):
+def _may_be_alike(a: str, b: str) -> Column:
+    """Whether sizes and parity bits of two sets, in columns with these endings, allow enough common shingles."""
+    differing = sum((F.bit_count(F.col(p + a).bitwiseXOR(F.col(p + b))) for p in PARITY), F.lit(0))
+    both = F.col(f"size{a}") + F.col(f"size{b}")
+    return (differing * (100 + PERCENT) <= both * (100 - PERCENT)) & _sizes_fit(f"size{a}", f"size{b}")
+
+
+def _sizes_fit(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids fall on the same bits as ``ids``: all of them, and few others while these are few."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BITS)) + 1
+    blocks = ids.select(slot("id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("block"))
+    bits = np.zeros(ID_BITS // 8, np.uint8)
+    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
+        bits[(row.block - 1) * 4096 : row.block * 4096] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def listed(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return docs.where(listed(slot("doc_id")))
+
+
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are alike."""
 
     @F.pandas_udf("boolean")
     def are_alike(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([alike(x, y) for x, y in zip(one, other, strict=True)], dtype=bool)
 
+    pairs = written(pairs)
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(are_alike("text_a", "text_b")).select("a", "b")
+    return written(pairs.join(side("a"), "a").join(side("b"), "b").where(are_alike("text_a", "text_b")).select("a", "b"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document that links reach."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summaries = cut_lineage(docs.mapInArrow(_summaries, SUMMARY))
-    sets = summaries.where("block is null").drop("block", "counts")
-    firsts = sets.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-
     known = docs.where("doc_id is not null")
-    met = meetings(known, frequencies(summaries))
-    met = cut_lineage(met.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id"))
-    texts = cut_lineage(known.join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    summaries = written(docs.mapInArrow(_summaries, SUMMARY))
+    sets = summaries.where("block is null").select("doc_id", "n_shingles", "set_a", "set_b")
+    firsts = sets.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
+    bits = summaries.where("doc_id is not null").select("doc_id", *PARITY).dropDuplicates(["doc_id"])
+    bits_of = lambda name: bits.select(F.col("doc_id").alias(name), *(F.col(p).alias(f"{p}_{name}") for p in PARITY))
 
+    met = written(meetings(known, frequencies(summaries)))
     leaders = met.where((F.col("leader") < F.col("doc_id")) & _sizes_fit("size", "leader_size"))
-    leaders = leaders.groupBy(F.col("doc_id").alias("b")).agg(F.min("leader").alias("a"))
-    links = cut_lineage(verified(leaders, texts))
+    leaders = leaders.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"), F.col("leader_size").alias("size_a"), F.col("size").alias("size_b"))
+    leaders = leaders.distinct().join(bits_of("a"), "a").join(bits_of("b"), "b").where(_may_be_alike("_a", "_b"))
+    links = verified(leaders.select("a", "b"), known)
 
-    joined = met.select("key", "doc_id", "size").join(components(links), F.col("doc_id") == F.col("node"), "left")
+    joined = met.where("crowded").select("key", "doc_id", "size").join(components(links), F.col("doc_id") == F.col("node"), "left")
     joined = joined.select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
     apart = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = joined.join(apart, "key", "left_semi")
-    one, other = (apart.select("key", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "size", "component"))) for n in "ab")
-    rest = one.join(other, "key").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & _sizes_fit("size_a", "size_b"))
-    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(leaders, ["a", "b"], "left_anti")
-    groups = components(links.union(verified(rest, texts)))
+    apart = written(joined.join(apart, "key", "left_semi").join(bits, "doc_id"))
+    one, other = (apart.select("key", *(F.col(c).alias(f"{c}_{n}") for c in apart.columns if c != "key")) for n in "ab")
+    new = (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & _may_be_alike("_a", "_b")
+    rest = one.withColumnRenamed("key", "key_a").join(other, (F.col("key_a") == F.col("key")) & new)
+    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    groups = components(links.union(verified(rest, known)))
 
     named = sets.join(firsts, ["n_shingles", "set_a", "set_b"], "left").join(groups, F.col("first_id") == F.col("node"), "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
