@@ -35,7 +35,7 @@ from scorebook.sources.tables import read_table
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _MARK = re.compile(rf"(?<=[a-zA-Z])(?=[^\w{SPACE}])")
@@ -69,7 +69,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.words: dict[str, bytes] = {}
-        self.follows = lru_cache(1 << 18)(self._follows)
+        self.follows = lru_cache(1 << 17)(self._follows)
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours, best score and then leftmost first, until no join is a piece."""
@@ -167,7 +167,7 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("n_tokens long, ids array<int>, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary.value)
-        for texts in batches:
+        for texts in (batch[i : i + 250] for batch in batches for i in range(0, len(batch), 250)):  # little at a time
             ids = [encoder.encode(t) for t in texts]
             exact = [encoder.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts, strict=True)]
             yield pd.DataFrame({"n_tokens": [len(i) for i in ids], "ids": ids, "exact": exact})
