@@ -35,9 +35,10 @@ from scorebook.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _RUN = re.compile(r"\s\s|^\s|\s$")
+_MARK = re.compile(r"(?<=[a-zA-Z])(?=[^\w])")  # a token always starts at a mark behind a letter
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1  # control byte -> bytes of its four tokens
 
 
@@ -59,8 +60,10 @@ class WordEncoder:
         words = [None if w else t.replace(" ", "  ").split(" ") for t, w in zip(texts, whole, strict=True)]
         # "a b" -> "a", "", "b": an empty string stands before every word that a space precedes
         words = [w and [w[0], *(f" {x}" for x in w[2::2])] for w in words]
-        new = list({x for w in words if w for x in w if x not in self.known})
-        self.known.update(zip(new, self._ids(new), strict=True))
+        new = {x: _MARK.split(x) for x in {x for w in words if w for x in w if x not in self.known}}
+        parts = list({p for x in new.values() for p in x if p not in self.known})
+        self.known.update(zip(parts, self._ids(parts), strict=True))
+        self.known.update((x, b"".join(map(self.known.__getitem__, p))) for x, p in new.items() if len(p) > 1)
         others = iter(self._ids([t for t, w in zip(texts, whole, strict=True) if w]))
         return [next(others) if w is None else b"".join(map(self.known.__getitem__, w)) for w in words]
 
