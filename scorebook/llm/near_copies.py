@@ -320,7 +320,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     joined = met.where("crowded").select("key", "doc_id", "size").join(components(links), F.col("doc_id") == F.col("node"), "left")
     joined = joined.select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    apart = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = [F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in (0, 1))]
+    apart = joined.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
+    apart = apart.groupBy("n", "members_0", "members_1").agg(F.min("key").alias("key"))  # equal groups need one key only
     apart = written(joined.join(apart, "key", "left_semi").join(bits, "doc_id"))
     one, other = (apart.select("key", *(F.col(c).alias(f"{c}_{n}") for c in apart.columns if c != "key")) for n in "ab")
     new = (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & _may_be_alike("_a", "_b")
