@@ -3,8 +3,9 @@
 Every page is read as a stream of tags and text.  The streams of one host are
 aligned one after another into a wrapper, a regular expression without unions:
 a mismatch makes a part optional, neighbours of equal shape become one repeated
-group, and text becomes a slot.  The slots that lie in the article region of a
-host's wrapper are then read from each of its pages.
+group, and text becomes a slot.  Each page then gives the text of the slots in
+its article region, or of all its slots outside of menus and the like if it has
+no such region, as pages of one host may come from several templates.
 
 Defined results: null and empty html give an empty text; pages without a url or
 host share one wrapper; text outside any tag counts as body text.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -129,21 +130,31 @@ def align(one: list[Shape], other: list[Shape]) -> list[Shape]:
     return fold(out)
 
 
-def article_slots(wrapper: list[Shape]) -> list[str]:
-    """Paths of the text slots in the article region: inside ``article`` or ``main`` where the wrapper has one."""
-    slots: list[str] = []
+def text_slots(wrapper: list[Shape]) -> list[str]:
+    """Paths of the text slots that can belong to an article, inside ``article`` or ``main`` and elsewhere."""
+    slots: set[str] = set()
 
     def walk(parts: list[Shape], path: list[str]) -> None:
         for name, _, _, inner in parts:
-            if name == "#":
-                slots.append("/".join(path))
-            else:
+            if name != "#":
                 walk(inner, [*path, name])
+            elif not _excluded(path, _region(path)):
+                slots.add("/".join(path))
 
     walk(wrapper, [])
-    regions = {s: next((i for i, n in enumerate(s.split("/")) if n in ("article", "main")), None) for s in slots}
-    marked = any(at is not None and not _excluded(s.split("/")[:at]) for s, at in regions.items())
-    return sorted({s for s, at in regions.items() if not _excluded(s.split("/"), at) and (at is not None or not marked)})
+    return sorted(slots)
+
+
+def main_text(page: str | None, slots: Collection[str]) -> str:
+    """The text in the slots inside ``article`` or ``main`` if the page fills any of them, else in its other slots."""
+    found = [(path, text) for path, text in blocks(page) if path in slots]
+    inside = [text for path, text in found if _region(path.split("/")) is not None]
+    return "\n".join(inside or [text for _, text in found])
+
+
+def _region(path: list[str]) -> int | None:
+    """Where in a path the article region begins."""
+    return next((i for i, name in enumerate(path) if name in ("article", "main")), None)
 
 
 def _excluded(path: list[str], region: int | None = None) -> bool:
@@ -159,7 +170,7 @@ def _shape_of(pages: pd.Series) -> pd.Series:
 @F.pandas_udf(StringType())
 def _text_of(pages: pd.Series, slots: pd.Series) -> pd.Series:
     wanted = [frozenset(s) if s is not None else frozenset() for s in slots]
-    return pd.Series(["\n".join(t for path, t in blocks(p) if path in w) for p, w in zip(pages, wanted)], dtype=object)
+    return pd.Series([main_text(p, w) for p, w in zip(pages, wanted)], dtype=object)
 
 
 def _aligned(shapes: pd.Series) -> str:
@@ -181,7 +192,7 @@ def wrappers(pages: DataFrame, url: str = "url", page: str = "html", parts: int
 
     @F.pandas_udf(ArrayType(StringType()))
     def slots(shapes: pd.Series) -> pd.Series:
-        return pd.Series([article_slots(json.loads(s)) for s in shapes])
+        return pd.Series([text_slots(json.loads(s)) for s in shapes])
 
     shapes = pages.select(host_of(F.col(url)).alias("host"), _shape_of(page).alias("shape")).distinct()
     partial = shapes.groupBy("host", F.pmod(F.xxhash64("shape"), F.lit(parts))).applyInPandas(aligned, "host string, shape string")

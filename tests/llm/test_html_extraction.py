@@ -29,6 +29,19 @@ def test_article_text(spark):
     assert text("", None) == ""
 
 
+def test_pages_of_one_host_from_several_templates(spark, tmp_path):
+    # Invented pages, made up for this test.
+    pages = [
+        (1, "http://a.example/1", "<body><p>Teaser</p><article><p>Story</p></article></body>"),
+        (2, "http://a.example/2", "<body><nav>Menu</nav><div><p>Plain page</p></div></body>"),
+        (3, None, "<main>Main part</main><p>Rest</p>"), (4, None, "<p>No url</p>"),
+        (5, "http://a.example/5", "<aside><article>Elsewhere</article></aside><p>Own text</p>"),
+    ]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    texts = {r.page_id: r.text for r in he.extract_pages(spark, str(tmp_path)).collect()}
+    assert texts == {1: "Story", 2: "Plain page", 3: "Main part", 4: "No url", 5: "Own text"}
+
+
 def test_alignment_makes_optional_and_repeated_parts():
     one, other = he.shape("<article><h1>a</h1><p>b</article>"), he.shape("<article><p>b<p>c<p>d</article>")
     wrapper = he.align(one, other)
