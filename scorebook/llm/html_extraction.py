@@ -32,7 +32,7 @@ _TOKEN = re.compile(
     rf"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Tags that do not end a block of text.
 INLINE = set(
@@ -43,6 +43,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Tags that a new tag of the same kind, or the end of what holds them, closes.
 SELF_CLOSING = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 NOT_ARTICLE_TAGS = set("head nav header footer aside form menu button select dialog iframe object svg".split())
+#: Elements around a whole page or article; their names tell of its layout, as in ``<body class="sidebar">``.
+WHOLE = set("html body main article".split())
 NOT_ARTICLE_NAMES = set(
     "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice menu nav navbar navigation"
     " breadcrumb breadcrumbs header footer sidebar aside comment comments replies related share social newsletter"
@@ -74,9 +76,16 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
             continue
         while open_tags and open_tags[-1][0] in SELF_CLOSING.get(tag, "p").split():
             open_tags.pop()
-        names = (n for m in _NAMES.finditer(token[4]) for n in re.findall(r"[a-z]+", " ".join(filter(None, m.groups())).lower()))
-        marked = tag in NOT_ARTICLE_TAGS or any(n in NOT_ARTICLE_NAMES for n in names)
-        open_tags.append((tag, f"{tag}!" if marked else tag))
+        open_tags.append((tag, _marked(tag, token[4])))
+
+
+def _marked(tag: str, attributes: str) -> str:
+    """The tag, with ``^`` behind it for a header and ``!`` for what else is not part of an article."""
+    names = set() if tag in WHOLE else {n for m in _NAMES.finditer(attributes) for n in " ".join(filter(None, m.groups())).lower().split()}
+    names &= NOT_ARTICLE_NAMES
+    if tag == "header" or names == {"header"} and tag not in NOT_ARTICLE_TAGS:
+        return f"{tag}^"
+    return f"{tag}!" if names or tag in NOT_ARTICLE_TAGS else tag
 
 
 def shape(page: str | None) -> list[Shape]:
@@ -159,7 +168,7 @@ def _region(path: list[str]) -> int | None:
 
 def _excluded(path: list[str], region: int | None = None) -> bool:
     """A page's header is not part of the article, but an article's own header is."""
-    return any(n.endswith("!") and not (n == "header!" and region is not None and i > region) for i, n in enumerate(path))
+    return any(n.endswith("!") or n.endswith("^") and (region is None or i < region) for i, n in enumerate(path))
 
 
 @F.pandas_udf(StringType())

@@ -42,6 +42,14 @@ def test_pages_of_one_host_from_several_templates(spark, tmp_path):
     assert texts == {1: "Story", 2: "Plain page", 3: "Main part", 4: "No url", 5: "Own text"}
 
 
+def test_only_whole_names_exclude_and_never_those_of_a_page_or_article():
+    # An invented page, made up for this test.
+    page = ('<html class="no-banner"><body class="has-sidebar sidebar"><div class="header">Site</div><main id="widget"><article class="post comments">'
+            '<div class="post-header"><h1>Title</h1></div><div class="header">Subtitle</div><p data-id="ad">Text</p>'
+            '<div class="wide share">Share</div><nav class="header">Menu</nav></article></main></body></html>')
+    assert he.main_text(page, he.text_slots(he.shape(page))) == "Title\nSubtitle\nText"
+
+
 def test_alignment_makes_optional_and_repeated_parts():
     one, other = he.shape("<article><h1>a</h1><p>b</article>"), he.shape("<article><p>b<p>c<p>d</article>")
     wrapper = he.align(one, other)
