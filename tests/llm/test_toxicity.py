@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from scorebook.llm import toxicity
@@ -37,3 +39,16 @@ def test_misspellings_and_odd_rows(spark, documents):
     assert kept.columns == new.columns and kept.count() == new.count() - 1
     untrained = toxicity.train(docs, labels.limit(0))
     assert toxicity.without_toxic(new, untrained).count() == new.count()
+
+
+def test_wide_vocabulary_of_insults(spark, documents):
+    # Invented insults and fillers, made up for this test; the last thirty insults are rarer than the others.
+    rng = random.Random(5)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxzaeiou", k=9)) for _ in range(90)]
+    fill = "river stone garden window music letter paper morning".split()
+    toxic = [f"{' '.join(rng.sample(fill, 3))} {word}" for i, word in enumerate(insults) for _ in range(16 if i < 60 else 8)]
+    clean = [" ".join(rng.sample(fill, 3)) for _ in range(4 * len(toxic))]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic + clean))], "doc_id long, toxic int")
+    model = toxicity.train(documents(toxic + clean), labels)
+    scores = model.scores(pd.Series([f"stone music {word}" for word in insults] + ["stone garden music"]))
+    assert (scores[:-1] > 0.5).all() and scores.iloc[-1] < 0.5
