@@ -1,8 +1,10 @@
 """Find passages of benchmark questions and answers inside documents.
 
-All items are cut into windows of consecutive words; one Aho-Corasick
-automaton over every window scans each document once.  A word is a run of
-ASCII letters and digits or non-ASCII characters; ASCII capitals are lowered.
+All items are cut into windows of consecutive words, and an Aho-Corasick
+automaton over every window scans the documents.  The windows of a large
+benchmark fill several automata, of which a task holds one at a time; what they
+find in a document is united.  A word is a run of ASCII letters and digits or
+non-ASCII characters; ASCII capitals are lowered.
 
 Defined results: a null or empty text has no words and is never contaminated;
 items that are null or without words are ignored; an item without an id still
@@ -12,7 +14,8 @@ marks words, but is not listed; repeated items count once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -23,8 +26,10 @@ from pyspark.sql import functions as F
 from scorebook.sources.tables import read_table
 
 WINDOW = 10
-#: Benchmarks are published test sets; they do not grow with the corpus. A larger one is refused, never cut.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Characters of the windows in one automaton, which takes about 50 bytes for each.
+AUTOMATON_SIZE = 4_000_000
+#: Characters of documents that a task holds while it builds one automaton after another.
+HELD_TEXT = 32_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # before capitals are lowered
 _WORD_BYTES = bytes(
@@ -40,20 +45,33 @@ def normalised(text: str | None) -> str:
     return " " + " ".join(w.decode() for w in words if w) + " " if any(words) else " "
 
 
-def windows(items: list[tuple[str | None, str | None]], width: int = WINDOW) -> dict[str, tuple[int, set[str]]]:
-    """Every window of the items, with its number of words and the ids of the items that hold it."""
-    found: dict[str, tuple[int, set[str]]] = {}
+Windows = dict[str, tuple[int, set[str]]]
+
+
+def windows(items: Iterable[tuple[str | None, str | None]], width: int = WINDOW, size: int = AUTOMATON_SIZE) -> Iterator[Windows]:
+    """Every window of the items, with its number of words and the ids of the items that hold it.
+
+    They come in parts of about ``size`` characters; a window of several items can be in several parts.
+    """
+    found, held = {}, 0
     for item_id, text in items:
         words = normalised(text).split()
         for i in range(max(1, len(words) - width + 1) if words else 0):
             part = words[i : i + width]
-            ids = found.setdefault(f" {' '.join(part)} ", (len(part), set()))[1]
+            pattern = f" {' '.join(part)} "
+            if pattern not in found:
+                if held and held + len(pattern) > size:
+                    yield found
+                    found, held = {}, 0
+                found[pattern] = len(part), set()
+                held += len(pattern)
             if item_id is not None:
-                ids.add(item_id)
-    return found
+                found[pattern][1].add(item_id)
+    if found:
+        yield found
 
 
-def automaton(patterns: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automaton:
+def automaton(patterns: Windows) -> ahocorasick.Automaton:
     out = ahocorasick.Automaton()
     for pattern, value in patterns.items():
         out.add_word(pattern, value)
@@ -61,11 +79,27 @@ def automaton(patterns: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automato
     return out
 
 
-def scan(text: str | None, finder: ahocorasick.Automaton) -> tuple[int, int, list[str], list[dict[str, int]]]:
+def scan(text: str | None, finders: Iterable[ahocorasick.Automaton]) -> tuple[int, int, list[str], list[dict[str, int]]]:
     """Number of words, of words inside a window, the items found, and the hit passages of the original text."""
     joined = normalised(text)
+    return summary(text, joined, [hit for finder in finders for hit in finder.iter(joined)])
+
+
+def scan_in_turn(batches: list[pd.Series], finders: Iterable[ahocorasick.Automaton]) -> Iterator[list[tuple]]:
+    """As ``scan`` for every text of the batches, with one automaton in memory at a time."""
+    hits: list[list[list]] = [[[] for _ in texts] for texts in batches]
+    for finder in finders:
+        for texts, found in zip(batches, hits, strict=True):
+            for text, own in zip(texts, found, strict=True):
+                own.extend(finder.iter(normalised(text)))
+        del finder  # before the next one is built
+    for texts, found in zip(batches, hits, strict=True):
+        yield [summary(text, normalised(text), own) for text, own in zip(texts, found, strict=True)]
+
+
+def summary(text: str | None, joined: str, hits: list[tuple[int, tuple[int, set[str]]]]) -> tuple[int, int, list[str], list[dict[str, int]]]:
+    """What ``scan`` returns, from the end and the value of each window found in the joined words."""
     n_words = joined.count(" ") - 1
-    hits = list(finder.iter(joined)) if n_words and len(finder) else []
     if not hits:
         return n_words, 0, [], []
     spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
@@ -80,22 +114,41 @@ def scan(text: str | None, finder: ahocorasick.Automaton) -> tuple[int, int, lis
     return n_words, int(hit.sum()), sorted(set().union(*(ids for _, (_, ids) in hits))), spans
 
 
-def contamination(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", width: int = WINDOW):
+def _groups(batches: Iterator[pd.Series], size: int = HELD_TEXT) -> Iterator[list[pd.Series]]:
+    group, held = [], 0
+    for texts in batches:
+        group.append(texts)
+        held += int(texts.str.len().sum()) if texts.notna().any() else 0
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def contamination(
+    benchmark: DataFrame, item_id: str = "item_id", text: str = "text", width: int = WINDOW, size: int = AUTOMATON_SIZE
+):
     """A function from a text column to a column of structs ``REPORT``, for the given benchmark.
 
     ``spans`` are character offsets into the unchanged text.
     """
-    items = benchmark.select(F.col(item_id).cast("string"), F.col(text))
-    size = items.agg(F.sum(F.octet_length(items[1]))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; one automaton holds {MAX_BENCHMARK_BYTES}")
-    patterns = benchmark.sparkSession.sparkContext.broadcast(windows([tuple(r) for r in items.collect()], width))
+    rows = benchmark.select(F.col(item_id).cast("string"), F.col(text)).distinct().collect()
+    items = benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])  # the texts only, not their windows
 
     @F.pandas_udf(REPORT)
     def report(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        finder = automaton(patterns.value)
-        for texts in batches:
-            yield pd.DataFrame([scan(t, finder) for t in texts], columns=["n_words", "n_hit", "items", "spans"])
+        columns = ["n_words", "n_hit", "items", "spans"]
+        parts = list(islice(windows(items.value, width, size), 2))
+        if len(parts) < 2:
+            finders = [automaton(p) for p in parts]
+            for texts in batches:
+                yield pd.DataFrame([scan(t, finders) for t in texts], columns=columns)
+            return
+        del parts
+        for group in _groups(batches):
+            for found in scan_in_turn(group, map(automaton, windows(items.value, width, size))):
+                yield pd.DataFrame(found, columns=columns)
 
     return report
 
