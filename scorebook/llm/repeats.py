@@ -1,14 +1,15 @@
 """Remove long byte strings that already occur earlier in the corpus.
 
-The suffixes of all documents are ranked by prefix doubling.  Only suffixes at
-sampled positions take part: among the 32-byte strings inside every 100-byte
+Equal strings are found by their fingerprints at sampled positions.  Ranking all
+suffixes by prefix doubling would find the same strings, but sort every byte
+position several times over.  Among the 32-byte strings inside every 100-byte
 string the one with the smallest fingerprint is its anchor, so equal 100-byte
-strings have equal anchors at equal places, and about one position in thirty
-starts a suffix.  The first round sorts the anchors' ranks together with the
-rank of the bytes around them; unique ones drop out, and all but the first of
-equal neighbourhoods are repeats as a whole.  What still shares an anchor is
-sorted again by the rank of each full 100-byte string, which ends the ranking.
-Ranks are 128-bit fingerprints.
+strings have equal anchors at equal places, and about one position in thirty is
+an anchor.  Anchors are first sorted together with a fingerprint of the bytes
+around them; unique ones drop out, and all but the first of equal neighbourhoods
+are repeats as a whole.  What still shares an anchor is sorted again by the
+fingerprint of each full 100-byte string.  An anchor and a ``rank``, 64 bits
+each, make up the fingerprint that is compared.
 
 Equal strings within one batch of documents are settled before the shuffle, so
 that a string held by a third of all documents sends one row per batch.
