@@ -6,9 +6,10 @@ commonest first, in one to four bytes each (``data``, lowest byte first); two
 bits for each token, four tokens to a byte, give its number of bytes less one
 (``control``).  ``start`` counts the tokens of all documents before.
 
-Tokens come from the tokenizers library.  Text is split at single spaces, where
-a token always starts, and each distinct word goes to the library once; texts
-with other runs of white space or with a special token go there whole.
+Tokens come from the tokenizers library.  It splits a text into letters, digits,
+marks and white space before it looks for tokens; texts are cut at the splits
+that ASCII characters settle, and each distinct chunk goes to the library once.
+Texts with a special token go there whole.
 
 Defined results: null and empty texts hold the end id alone; rows with equal ids
 follow each other; an empty table gives empty files.
@@ -17,97 +18,140 @@ follow each other; an empty table gives empty files.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scorebook.llm.chunks import ChunkCoder, binaries, buffers, portions
 from scorebook.llm.storage import written
 from scorebook.session import checkpoint_dir
 from scorebook.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-REMEMBERED_WORDS = 200_000
-
-_RUN = re.compile(r"\s\s|^\s|\s$")
-_MARK = re.compile(r"(?<=[a-zA-Z])(?=[^\w])")  # a token always starts at a mark behind a letter
+#: Chunks that go to the library in one text.
+JOINED = 1000
+
+_LETTER, _DIGIT, _OTHER, _BLANK = 1, 2, 3, 4  # 0: not ASCII, or not the same everywhere
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[:128] = [_LETTER if chr(i).isalpha() else _DIGIT if chr(i).isdigit() else _OTHER for i in range(128)]
+_KINDS[[9, 10, 11, 12, 13, 32]] = _BLANK
+_KINDS[28:32] = 0
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1  # control byte -> bytes of its four tokens
 
 
-class WordEncoder:
-    """Ids of whole texts, as bytes of 32-bit integers."""
+def splits(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each byte whether a token starts there in any case; ``texts`` holds the offsets of the texts."""
+    kind = _KINDS[data]
+    after = np.append(kind[1:], 0).astype(np.uint8)
+    after[texts[1:][texts[1:] > 0] - 1] = 0
+    before = np.append(0, kind[:-1]).astype(np.uint8)
+    byte_before = np.append(0, data[:-1])
+    solid, solid_before = (kind - 1) < 3, (before - 1) < 3  # 0 - 1 wraps around
+    short_form = (byte_before == ord("'")) & (kind == _LETTER)  # 's, 've and others are tokens
+    return (
+        ((kind == _BLANK) & (((after - 1) < 3) | solid_before))  # a token takes along one space in front of it
+        | (solid & (before == _BLANK) & (byte_before != ord(" ")))
+        | (solid & solid_before & (kind != before) & ~short_form)
+    )
+
+
+class TextEncoder:
+    """Ids of whole texts."""
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        whole = [bool(_RUN.search(t)) or any(s in t for s in self.special) for t in texts]
-        words = [None if w else t.replace(" ", "  ").split(" ") for t, w in zip(texts, whole, strict=True)]
-        # "a b" -> "a", "", "b": an empty string stands before every word that a space precedes
-        words = [w and [w[0], *(f" {x}" for x in w[2::2])] for w in words]
-        new = {x: _MARK.split(x) for x in {x for w in words if w for x in w if x not in self.known}}
-        parts = list({p for x in new.values() for p in x if p not in self.known})
-        self.known.update(zip(parts, self._ids(parts), strict=True))
-        self.known.update((x, b"".join(map(self.known.__getitem__, p))) for x, p in new.items() if len(p) > 1)
-        others = iter(self._ids([t for t, w in zip(texts, whole, strict=True) if w]))
-        return [next(others) if w is None else b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of non-negative integers under 2**32."""
+        vocabulary = self.library.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)  # one character stands for each byte
+        self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.coder = ChunkCoder(self._chunks)
+
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """A space and a solid character always start a token, so such chunks share a text."""
+        out: list[bytes | None] = [None] * len(chunks)
+        words = [i for i, c in enumerate(chunks) if len(c) > 1 and c[0] == 32 and 0 < _KINDS[c[1]] < 4]
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, ids in zip(groups, self._library([b"".join([chunks[i] for i in g]).decode() for g in groups]), strict=True):
+            token_ends = np.cumsum(self.bytes_of[np.frombuffer(ids, np.int32)])
+            ends = np.searchsorted(token_ends, np.cumsum([len(chunks[i]) for i in group])) + 1
+            for i, start, end in zip(group, [0, *ends.tolist()], ends.tolist()):
+                out[i] = ids[4 * start : 4 * end]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._library([chunks[i].decode() for i in rest]), strict=True):
+            out[i] = ids
+        return out
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, and the offsets of the texts in them."""
+        data, offsets = buffers(texts)
+        cut = splits(data, offsets)
+        for special in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                cut[offsets[i] : offsets[i + 1]] = False
+        return self.coder.ids(data, offsets, cut)
+
+
+@lru_cache(1)
+def _encoder(path: str) -> TextEncoder:
+    """One for each worker process, so that tasks go on with what earlier ones remember."""
+    return TextEncoder(path)
+
+
+def pack(ranks: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control and data bytes of the documents between ``offsets``; their ranks are under 2**32."""
     size = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[: len(ranks)] = size - 1
+    count = np.diff(offsets)
+    controls = np.append(0, np.cumsum(-(-count // 4)))
+    codes = np.zeros(4 * controls[-1], np.uint8)
+    codes[np.repeat(4 * controls[:-1] - offsets[:-1], count) + np.arange(len(ranks))] = size - 1
     control = (codes.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(1, dtype=np.uint8)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), data[np.arange(4) < size[:, None]].tobytes()
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
+    return binaries(control, controls), binaries(data, np.append(0, np.cumsum(size))[offsets])
 
 
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The integers again."""
-    size = _SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < size[:, None]] = np.frombuffer(data, np.uint8)
+def unpack(control: pa.Array, data: pa.Array, count: np.ndarray) -> np.ndarray:
+    """The ranks of all documents again, one after another."""
+    codes, controls = buffers(control)
+    place = np.arange(4 * len(codes)) - np.repeat(4 * controls[:-1], 4 * np.diff(controls))
+    size = _SIZES[codes].ravel()[place < np.repeat(count, 4 * np.diff(controls))]
+    out = np.zeros((len(size), 4), np.uint8)
+    out[np.arange(4) < size[:, None]] = buffers(data)[0]
     return out.view("<u4").ravel()
 
 
+BLOCKS = "shard long, start long, doc_id long, n_tokens long, control binary, data binary"
+
+
 def write(docs: DataFrame, vocabulary_path: str, path: str) -> None:
     """Encode every text and write ``path``/blocks and ``path``/ranks."""
+    width = np.dtype("<u2" if Tokenizer.from_file(vocabulary_path).get_vocab_size() <= 1 << 16 else "<u4")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary_path), np.uint32(END_ID).tobytes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [i + end for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-                small = [np.frombuffer(i, np.uint32).astype("<u2").tobytes() if narrow else i for i in ids]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(small, pa.binary())], names=["doc_id", "ids"])
-
-    narrow = Tokenizer.from_file(vocabulary_path).get_vocab_size() <= 1 << 16
-    width = "<u2" if narrow else "<u4"
+        encoder = _encoder(vocabulary_path)
+        for part in (p for batch in batches for p in portions(batch)):
+            ids, offsets = encoder.encode(part.column("text"))
+            ids = np.insert(ids.astype(width), offsets[1:], END_ID)
+            offsets = offsets + np.arange(len(offsets))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), binaries(ids, offsets * width.itemsize)], names=["doc_id", "ids"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(buffers(batch.column("ids"))[0].view(width), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
@@ -119,24 +163,16 @@ def write(docs: DataFrame, vocabulary_path: str, path: str) -> None:
     rank_of = _lookup(docs.sparkSession, path, "id", "rank")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.frombuffer(i.as_buffer(), width) for i in batch.column("ids")]
-            columns = zip(*(pack(rank_of.value[i]) for i in found))
-            control, data = columns if found else ([], [])
-            arrays = [batch.column("doc_id"), pa.array([len(i) for i in found], pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_tokens", "control", "data"])
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            size = batch.column("n_tokens").to_numpy()
-            starts = start + np.cumsum(size) - size
-            start += int(size.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(size), shard)), pa.array(starts), *batch.columns], names=["shard", "start", *batch.schema.names])
+        for part in (p for batch in batches for p in portions(batch, "ids")):
+            ids, offsets = buffers(part.column("ids"))
+            offsets //= width.itemsize
+            places = [pa.array(np.full(len(part), shard)), pa.array(start + offsets[:-1]), part.column("doc_id"), pa.array(np.diff(offsets))]
+            start += int(offsets[-1])
+            yield pa.RecordBatch.from_arrays([*places, *pack(rank_of.value[ids.view(width)], offsets)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
-    blocks = ids.mapInArrow(packed, "doc_id long, n_tokens long, control binary, data binary")
-    ordered = blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(placed, "shard long, start long, doc_id long, n_tokens long, control binary, data binary").write.parquet(f"{path}/blocks")
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(packed, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _lookup(spark: SparkSession, path: str, key: str, value: str):
@@ -155,9 +191,14 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     before = F.coalesce(F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     blocks = blocks.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard")  # one row for each file
 
-    @F.pandas_udf("binary")
-    def ids(control: pd.Series, data: pd.Series, count: pd.Series) -> pd.Series:
-        return pd.Series([id_of.value[unpack(*row)].astype("<u4").tobytes() for row in zip(control, data, count)], dtype=object)
+    @F.arrow_udf("binary")
+    def ids(control: pa.Array, data: pa.Array, count: pa.Array) -> pa.Array:
+        blocks, out = pa.RecordBatch.from_arrays([control, data, count], names=["control", "data", "count"]), []
+        for part in portions(blocks, "data"):
+            n = part.column("count").to_numpy()
+            found = id_of.value[unpack(part.column("control"), part.column("data"), n)]
+            out.append(binaries(found.astype("<u4"), 4 * np.append(0, np.cumsum(n))))
+        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
     return blocks.select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", ids("control", "data", "n_tokens").alias("ids"))
 
