@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are handled at once; a longer text makes a portion of its own.
-PORTION = 1 << 22
-#: Chunks that a worker remembers, for each of two generations, and the longest of them in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 150_000, 64
+PORTION = 1 << 23
+#: Chunks that a worker remembers before it drops the rarer ones, and the longest of them in bytes.
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
 
 def portions(batch: pa.RecordBatch, column: str = "text", size: int = PORTION) -> Iterator[pa.RecordBatch]:
@@ -55,23 +55,24 @@ def gathered(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return pool[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
 
 
+def in_order(found: list[tuple[np.ndarray, np.ndarray]], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of several groups of chunks, put in order of the chunks' places."""
+    ids, count = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(place)
+    return gathered(ids, (np.cumsum(count) - count)[order], count[order]), count[order]
+
+
 class ChunkCoder:
-    """Remembers the ids of chunks; ``encode`` gives those of new ones, as bytes of 32-bit integers."""
+    """Remembers the ids of chunks that occur again.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    ``encode`` gets an array of distinct chunks; it returns all their ids, one
+    after another, and their number for each chunk.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.young: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
-
-    def _ids(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self.young) > REMEMBERED:
-            self.young, self.old = {}, self.young
-        found = [self.young.get(c) or self.old.get(c) for c in chunks]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self.encode([chunks[i] for i in new]), strict=True):
-            found[i] = ids
-        self.young.update((c, ids) for c, ids in zip(chunks, found, strict=True) if len(c) <= LONGEST_REMEMBERED)
-        return found
+        self.known = pa.array([], pa.binary())
+        self.pool, self.size, self.uses = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def ids(self, data: np.ndarray, texts: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids and their offsets by text.
@@ -84,9 +85,26 @@ class ChunkCoder:
         cut[texts[:-1][texts[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         coded = binaries(data, np.append(starts, len(data))).dictionary_encode()
-        parts = self._ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        which = coded.indices.to_numpy()
-        ids = gathered(np.frombuffer(b"".join(parts), np.int32), (np.cumsum(size) - size)[which], size[which])
-        ends = np.append(0, np.cumsum(size[which]))
+        place = pc.index_in(coded.dictionary, self.known)
+        new = coded.dictionary.filter(place.is_null())
+        place = place.to_numpy(zero_copy_only=False)
+        place = np.where(np.isnan(place), len(self.known) + np.cumsum(np.isnan(place)) - 1, place).astype(np.int64)
+        if len(new):
+            ids, size = self.encode(new)
+            self.known = pa.concat_arrays([self.known, new])
+            self.pool, self.size = np.concatenate([self.pool, ids]), np.concatenate([self.size, size])
+        which, first = place[coded.indices.to_numpy()], np.cumsum(self.size) - self.size
+        ids, ends = gathered(self.pool, first[which], self.size[which]), np.append(0, np.cumsum(self.size[which]))
+        self.uses = np.append(self.uses, np.zeros(len(self.size) - len(self.uses), np.int64)) + np.bincount(which, minlength=len(self.size))
+        self._forget(first)
         return ids, ends[np.searchsorted(starts, texts)]
+
+    def _forget(self, first: np.ndarray) -> None:
+        """Drop long chunks and, where too many are left, those that came least, down to half of them."""
+        keep = pc.binary_length(self.known).to_numpy() <= LONGEST_REMEMBERED
+        if keep.sum() > REMEMBERED:
+            keep[np.argsort(self.uses)[: -REMEMBERED // 2]] = False
+            self.uses //= 2
+        if not keep.all():
+            self.pool = gathered(self.pool, first[keep], self.size[keep])
+            self.known, self.size, self.uses = self.known.filter(pa.array(keep)), self.size[keep], self.uses[keep]

@@ -11,8 +11,9 @@ compared with the smallest one; only documents that are not connected afterwards
 are compared with each other, so a large group of near copies costs one
 comparison for each document and not one for each pair.
 
-Before texts are read for a comparison, 512 parity bits of both sets must differ
+Before texts are read for a comparison, parity bits of both sets must differ
 little enough: the bits that differ never outnumber the shingles that differ.
+Every set has 512 such bits, and a long one has more, in step with its size.
 
 Rarity comes from a table of counts of fixed size over the shingles of all
 documents.  It only sets the order, so its collisions change no result.
@@ -31,6 +32,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from scorebook.llm.components import components
 from scorebook.llm.storage import written
@@ -49,6 +51,8 @@ CROWD = 16
 FREQUENT = 64
 #: Sets up to this size publish pairs of frequent shingles; longer ones, and those they could match, single ones.
 LONGEST_FOR_PAIRS = 250
+#: Sets over this size have two to four parity bits for each shingle besides the 512 that all have.
+LONG = 600
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RANDOM = np.random.default_rng(5)
@@ -93,9 +97,9 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found[fresh], text[fresh]
 
 
-def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids and texts of a batch, about ``size`` bytes at a time."""
-    ids, texts, held, at = batch.column("doc_id").to_numpy(zero_copy_only=False), [], 0, 0
+    ids, texts, held, at = batch.column("doc_id"), [], 0, 0
     for i, text in enumerate(batch.column("text")):
         texts.append((text.as_py() or "").encode())
         held += len(texts[-1])
@@ -110,6 +114,32 @@ def _parity(found: np.ndarray, text: np.ndarray, n_texts: int) -> list[np.ndarra
     return list(np.packbits((count & 1).astype(np.uint8)).view(np.int64).reshape(n_texts, 8).T)
 
 
+def _long_parity(found: np.ndarray, size: np.ndarray) -> list[bytes | None]:
+    """For each text with a long set its parity bits, whose number is a power of two."""
+    out: list[bytes | None] = [None] * len(size)
+    ends = np.cumsum(size)
+    for i in np.flatnonzero(size > LONG):
+        n_bits = 1 << (2 * int(size[i])).bit_length()
+        bits = _mix(found[ends[i] - size[i] : ends[i]], 6) & np.uint64(n_bits - 1)
+        out[i] = np.packbits(np.bincount(bits.astype(np.int64), minlength=n_bits).astype(np.uint8) & 1).tobytes()
+    return out
+
+
+@F.arrow_udf(BooleanType())
+def _long_sets_fit(one: pa.Array, other: pa.Array, total: pa.Array) -> pa.Array:
+    """Whether the bits of two long sets differ little enough; ``total`` is the sum of their sizes."""
+
+    def fit(a: bytes | None, b: bytes | None, size: int) -> bool:
+        if a is None or b is None:
+            return True
+        one, other = (np.frombuffer(x, np.uint8) for x in sorted((a, b), key=len))
+        while len(other) > len(one):  # a bit of half as many is the parity of two
+            other = other[: len(other) // 2] ^ other[len(other) // 2 :]
+        return int(np.bitwise_count(one ^ other).sum()) * (100 + PERCENT) <= size * (100 - PERCENT)
+
+    return pa.array([fit(a.as_py(), b.as_py(), n.as_py()) for a, b, n in zip(one, other, total)], pa.bool_())
+
+
 def _set_keys(found: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size and 128-bit fingerprint of the set of each text."""
     size, sums = np.bincount(text, minlength=n_texts), []
@@ -121,25 +151,26 @@ def _set_keys(found: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.nda
 
 
 PARITY = [f"parity_{i}" for i in range(8)]
-SUMMARY = f"doc_id long, n_shingles long, set_a long, set_b long, {' long, '.join(PARITY)} long, block int, counts binary"
+SUMMARY = f"doc_id long, n_shingles long, set_a long, set_b long, {' long, '.join(PARITY)} long, long_parity binary, block int, counts binary"
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, then this task's counts in blocks."""
     counts = np.zeros(CELLS, np.uint32)
-    names = ["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "block", "counts"]
-    types = [pa.int64()] * 12 + [pa.int32(), pa.binary()]
+    names = ["doc_id", "n_shingles", "set_a", "set_b", *PARITY, "long_parity", "block", "counts"]
+    types = [pa.int64()] * 12 + [pa.binary(), pa.int32(), pa.binary()]
     rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
     for batch in batches:
         for ids, texts in _portions(batch):
             found, text = shingles(texts)
             np.add.at(counts, (found % np.uint64(CELLS)).astype(np.int64), 1)
             none = [None] * len(ids)
-            yield rows(ids, *_set_keys(found, text, len(texts)), *_parity(found, text, len(texts)), none, none)
+            size, *sums = _set_keys(found, text, len(texts))
+            yield rows(ids, size, *sums, *_parity(found, text, len(texts)), _long_parity(found, size), none, none)
     blocks = [(i, counts[i * _BLOCK : (i + 1) * _BLOCK]) for i in range(CELLS // _BLOCK)]
     blocks = [(i, np.minimum(b, 65535).astype(np.uint16).tobytes()) for i, b in blocks if b.any()]
     none = [None] * len(blocks)
-    yield rows(*[none] * 12, [i for i, _ in blocks], [b for _, b in blocks])
+    yield rows(*[none] * 13, [i for i, _ in blocks], [b for _, b in blocks])
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,6 +271,7 @@ def meetings(docs: DataFrame, table: np.ndarray) -> DataFrame:
             for ids, texts in _portions(batch):
                 found, text = shingles(texts)
                 size, a, b = _set_keys(found, text, len(texts))
+                ids = ids.to_numpy()
                 sets.append(pd.DataFrame({"doc_id": ids, "size": size, "a": a, "b": b}))
                 key, owner = keys(found, text, shared.value)
                 parts.append(pd.DataFrame({"key": key.view(np.int64), "doc_id": ids[owner], "size": size[owner].astype(np.int32)}))
@@ -265,7 +297,8 @@ def _may_be_alike(a: str, b: str) -> Column:
     """Whether sizes and parity bits of two sets, in columns with these endings, allow enough common shingles."""
     differing = sum((F.bit_count(F.col(p + a).bitwiseXOR(F.col(p + b))) for p in PARITY), F.lit(0))
     both = F.col(f"size{a}") + F.col(f"size{b}")
-    return (differing * (100 + PERCENT) <= both * (100 - PERCENT)) & _sizes_fit(f"size{a}", f"size{b}")
+    few = (differing * (100 + PERCENT) <= both * (100 - PERCENT)) & _sizes_fit(f"size{a}", f"size{b}")
+    return few & _long_sets_fit(f"long_parity{a}", f"long_parity{b}", both)
 
 
 def _sizes_fit(a: str, b: str) -> Column:
@@ -292,9 +325,9 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are alike."""
 
-    @F.pandas_udf("boolean")
-    def are_alike(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([alike(x, y) for x, y in zip(one, other, strict=True)], dtype=bool)
+    @F.arrow_udf("boolean")
+    def are_alike(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array([alike(x.as_py(), y.as_py()) for x, y in zip(one, other, strict=True)], pa.bool_())
 
     pairs = written(pairs)
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
@@ -309,8 +342,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     summaries = written(docs.mapInArrow(_summaries, SUMMARY))
     sets = summaries.where("block is null").select("doc_id", "n_shingles", "set_a", "set_b")
     firsts = sets.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    bits = summaries.where("doc_id is not null").select("doc_id", *PARITY).dropDuplicates(["doc_id"])
-    bits_of = lambda name: bits.select(F.col("doc_id").alias(name), *(F.col(p).alias(f"{p}_{name}") for p in PARITY))
+    bits = summaries.where("doc_id is not null").select("doc_id", *PARITY, "long_parity").dropDuplicates(["doc_id"])
+    bits_of = lambda name: bits.select([F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in bits.columns])
 
     met = written(meetings(known, frequencies(summaries)))
     leaders = met.where((F.col("leader") < F.col("doc_id")) & _sizes_fit("size", "leader_size"))
@@ -331,7 +364,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     groups = components(links.union(verified(rest, known)))
 
     named = sets.join(firsts, ["n_shingles", "set_a", "set_b"], "left").join(groups, F.col("first_id") == F.col("node"), "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
+    return named.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def group_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from scorebook.llm.chunks import ChunkCoder, binaries, buffers, portions
+from scorebook.llm.chunks import ChunkCoder, binaries, buffers, in_order, portions
 from scorebook.llm.storage import written
 from scorebook.session import checkpoint_dir
 from scorebook.sources.tables import read_table
@@ -48,9 +50,27 @@ _KINDS[28:32] = 0
 _SIZES = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1  # control byte -> bytes of its four tokens
 
 
+#: The character that stands for each byte in the vocabulary; a byte that no text holds stands for a space.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_CHARACTERS = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))} | {255: " "}
+_CHARACTERS = "".join(_CHARACTERS.get(b, chr(b)) for b in range(256))
+
+
+def kinds(data: np.ndarray) -> np.ndarray:
+    """Whether bytes belong to letters, digits, other solid characters or blanks; 0 where ASCII and Latin do not tell."""
+    kind = _KINDS[data]
+    latin = (data >= 0xC3) & (data <= 0xC8)
+    second = np.append(False, latin[:-1])
+    kind[latin | second] = _LETTER
+    signs = np.flatnonzero(second & ((data == 0x97) | (data == 0xB7)))  # the signs for times and divided by
+    signs = signs[data[signs - 1] == 0xC3]
+    kind[signs] = kind[signs - 1] = 0
+    return kind
+
+
 def splits(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """For each byte whether a token starts there in any case; ``texts`` holds the offsets of the texts."""
-    kind = _KINDS[data]
+    kind = kinds(data)
     after = np.append(kind[1:], 0).astype(np.uint8)
     after[texts[1:][texts[1:] > 0] - 1] = 0
     before = np.append(0, kind[:-1]).astype(np.uint8)
@@ -74,24 +94,30 @@ class TextEncoder:
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)  # one character stands for each byte
         self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.coder = ChunkCoder(self._chunks)
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.int32).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """A space and a solid character always start a token, so such chunks share a text."""
-        out: list[bytes | None] = [None] * len(chunks)
-        words = [i for i, c in enumerate(chunks) if len(c) > 1 and c[0] == 32 and 0 < _KINDS[c[1]] < 4]
-        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
-        for group, ids in zip(groups, self._library([b"".join([chunks[i] for i in g]).decode() for g in groups]), strict=True):
-            token_ends = np.cumsum(self.bytes_of[np.frombuffer(ids, np.int32)])
-            ends = np.searchsorted(token_ends, np.cumsum([len(chunks[i]) for i in group])) + 1
-            for i, start, end in zip(group, [0, *ends.tolist()], ends.tolist()):
-                out[i] = ids[4 * start : 4 * end]
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(rest, self._library([chunks[i].decode() for i in rest]), strict=True):
-            out[i] = ids
-        return out
+        self.plain = Tokenizer.from_file(path)  # for chunks that it need not split
+        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
+        self.plain.model._resize_cache(0)
+
+    def _joined(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for chunks that hold one word, number or run of marks each."""
+        data, offsets = buffers(pc.binary_join_element_wise(chunks, b"", b"\xff"))
+        cuts = [*offsets[:-1:JOINED].tolist(), len(data)]
+        texts = [charmap_decode(data[a:b].tobytes(), "strict", _CHARACTERS)[0] for a, b in zip(cuts, cuts[1:])]
+        ids = [np.array(e.ids, np.int32) for e in self.plain.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *ids])
+        ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), offsets[1:] - np.arange(1, len(offsets))) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = buffers(chunks)
+        kind, first = kinds(data), offsets[:-1]
+        spaced = first[(np.diff(offsets) > 1) & (data[first] == 32)]
+        kind[spaced] = kind[spaced + 1]
+        single = (np.maximum.reduceat(kind, first) == np.minimum.reduceat(kind, first)) & ((kind[first] - 1) < 3)
+        rest = chunks.filter(pa.array(~single)).cast(pa.string()).to_pylist()
+        rest = [e.ids for e in self.library.encode_batch_fast(rest, add_special_tokens=False)]
+        others = np.array([i for ids in rest for i in ids], np.int32), np.array(list(map(len, rest)), np.int64)
+        return in_order([self._joined(chunks.filter(pa.array(single))), others], np.argsort(~single, kind="stable"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and the offsets of the texts in them."""

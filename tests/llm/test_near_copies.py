@@ -51,7 +51,7 @@ def test_matches_all_pairs(spark, documents):
     word = lambda: rng.choice("ab cd EF gé".split()) + str(rng.randint(0, 300))
     line = lambda n: " ".join(word() for _ in range(n))
     passage, texts = line(60), [*ODD_TEXTS, "ONE two\tthree", line(4000)]
-    for n in (8, 40, 90, 400):
+    for n in (8, 40, 90, 400, 900, 1500):
         base = line(n).split()
         for _ in range(25):
             own = list(base)
@@ -63,6 +63,10 @@ def test_matches_all_pairs(spark, documents):
     docs = documents(texts).withColumn("size", F.lit("own")).repartition(6)
     expected = brute_force(texts)
     assert sorted(map(tuple, near_copies.near_copy_groups(docs).collect())) == expected
+    nameless = docs.select(F.lit(None).cast("long").alias("doc_id"), *docs.columns[1:])
+    found = near_copies.near_copy_groups(docs.union(nameless)).collect()
+    assert sorted(tuple(r) for r in found if r.doc_id is not None) == expected
+    assert sorted(r.n_shingles for r in found if r.doc_id is None and r.component_id is None) == sorted(n for _, n, _ in expected)
     kept = near_copies.one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in expected})
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
