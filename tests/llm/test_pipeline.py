@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from scorebook.llm.pieces import MODEL, Encoder, Vocabulary
 
@@ -21,7 +23,8 @@ def test_planted_documents(spark, documents, tokenizers_dir, tmp_path):
     spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{root}/benchmark.parquet")
     encoder = Encoder(Vocabulary(f"{tokenizers_dir}/{MODEL}"))
-    left = {r.doc_id: encoder.decode(r.ids) for r in corpus_pipeline.run(spark, root).collect()}
+    text = lambda ids: encoder.decode(np.array(ids, int), np.array([0, len(ids)]))[0].tobytes().decode()[1:]
+    left = {r.doc_id: text(r.ids) for r in corpus_pipeline.run(spark, root).collect()}
     assert set(left) == {i for i in texts if not (i < 120 and i % 3 == 0)} - {201, 202, 205}
     changed = {i for i in left if left[i] != (texts[i] or "")}
     assert changed == {204} and passage[20:-20] not in left[204]
