@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are handled at once; a longer text makes a portion of its own.
-PORTION = 1 << 23
+PORTION = 1 << 21
 #: Chunks that a worker remembers before it drops the rarer ones, and the longest of them in bytes.
 REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 
