@@ -188,10 +188,13 @@ def categorical_modes(train: DataFrame, columns: Sequence[str] = CATEGORICAL_COL
 
 def impute_standardize_long(rows: DataFrame, stats: DataFrame, columns: Sequence[str],
                             key: Sequence[str] = ROW_KEY, group: Sequence[str] = ("league_id",)) -> DataFrame:
-    """One row per (feature row, numeric column): filled with the median, then z-scored."""
+    """One row per (feature row, numeric column): filled with the median, then z-scored.
+
+    A group without training rows has no statistics, so its values are null.
+    """
     long = rows.select(*key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns
     ])).alias("kv")).select(*key, "kv.column", "kv.x")
-    j = long.join(stats, [*group, "column"])
+    j = long.join(stats, [*group, "column"], "left")
     return j.select(*key, "column",
                     ((F.coalesce(F.col("x"), F.col("median")) - F.col("mean")) / F.col("scale")).alias("value"))

@@ -107,9 +107,12 @@ def _one_hot(idx, n: int):
                        lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def position_names(enc: Encoding) -> DataFrame:
-    """Name of every vector position per block: numeric column, 'column=value', or 'intercept'."""
-    blocks = enc.stats.select(*enc.block).distinct()
+def position_names(enc: Encoding, blocks: DataFrame | None = None) -> DataFrame:
+    """Name of every vector position per block: numeric column, 'column=value', or 'intercept'.
+
+    ``blocks`` may name further blocks, which have no values to name.
+    """
+    blocks = enc.stats.select(*enc.block).distinct() if blocks is None else blocks
     offs = enc.offsets()
     cats = enc.vocab.select(
         *enc.block,
@@ -195,12 +198,12 @@ def block_coefficients(model: PipelineModel, width: int) -> DataFrame:
 
 
 def save_models(path: str, models: dict[str, PipelineModel], manifest: dict) -> None:
-    """Save fitted pipelines and a one-row JSON manifest next to them."""
+    """Save fitted pipelines and a one-row JSON manifest next to them in a new folder."""
     spark = SparkSession.getActiveSession()
     for name, m in models.items():
-        m.write().overwrite().save(f"{path.rstrip('/')}/{name}")
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode(
-        "overwrite").text(f"{path.rstrip('/')}/manifest")
+        m.save(f"{path.rstrip('/')}/{name}")
+    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.text(
+        f"{path.rstrip('/')}/manifest")
 
 
 def load_model(path: str) -> PipelineModel:
@@ -209,3 +212,37 @@ def load_model(path: str) -> PipelineModel:
 
 def load_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(f"{path.rstrip('/')}/manifest").first()[0])
+
+
+def save_scorer(path: str, model: PipelineModel, enc: Encoding, seasons: DataFrame, manifest: dict | None = None) -> None:
+    """Save all that scoring needs to a new folder: the model, its encoding, and a manifest.
+
+    ``seasons`` holds each league's ``first_season`` and ``last_season`` of training.
+    """
+    path = path.rstrip("/")
+    enc.stats.write.parquet(f"{path}/encoding_stats")
+    enc.vocab.write.parquet(f"{path}/encoding_vocabulary")
+    seasons.write.parquet(f"{path}/training_seasons")
+    layout = {"numeric_features": enc.numeric, "one_hot_widths": list(enc.widths.items()), "block": enc.block}
+    save_models(path, {"model": model}, layout | (manifest or {}))
+
+
+@dataclass
+class Scorer:
+    """A saved model with its encoding; it scores feature rows and trains nothing."""
+
+    model: PipelineModel
+    encoding: Encoding
+    seasons: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Scorer:
+        path = path.rstrip("/")
+        m = load_manifest(spark, path)
+        stats, vocab, seasons = (spark.read.parquet(f"{path}/{t}") for t in ("encoding_stats", "encoding_vocabulary", "training_seasons"))
+        enc = Encoding(m["numeric_features"], stats, vocab, dict(m["one_hot_widths"]), m["block"])
+        return cls(load_model(f"{path}/model"), enc, seasons)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Adds ``p``, and the league's ``first_season`` and ``last_season`` of training, null without a model."""
+        return predict(self.model, encode(rows, self.encoding)).drop("x").join(self.seasons, "league_id", "left")

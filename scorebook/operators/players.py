@@ -312,8 +312,9 @@ def probable_lineup(fixtures: DataFrame, states: DataFrame, lineups: DataFrame,
         (F.col("pos") + 1).alias("recency"), F.col("ref.match_id").alias("match_id"),
     )
     weights = F.element_at(F.array(*[F.lit(x) for x in RECENCY_WEIGHTS_60]), F.col("recency").cast("int"))
-    players = ranked.join(lineups.select("league_id", "match_id", "team", "slot", "player_id"),
-                          ["league_id", "match_id", "team"])
+    # A lineup that lists a player twice counts once, at the first slot.
+    listed = lineups.groupBy("league_id", "match_id", "team", "player_id").agg(F.min("slot").alias("slot"))
+    players = ranked.join(listed, ["league_id", "match_id", "team"])
     per_player = players.groupBy("league_id", "fixture_id", "team", "player_id").agg(
         F.sum(weights).alias("_score60"),
         F.min(F.struct("recency", "slot")).alias("_newest"),

@@ -148,7 +148,7 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
 
     ``seq`` numbers deliveries within an innings across overs.  Besides the
     published columns, the frame keeps names as written, every wicket entry
-    (``out_ids``, ``out_names``) and the per-ball labels of
+    (``out_ids``, ``out_names``, ``out_credited``) and the per-ball labels of
     :func:`classify` so scorecards need no second pass over documents.
     """
     people = F.coalesce(F.col("info.registry.people"), F.array())
@@ -196,6 +196,7 @@ def deliveries(store: DataFrame, aliases: DataFrame) -> DataFrame:
         d["bowler"].alias("bowler_name"),
         F.transform(wickets, lambda w: lookup_id_in(people_c, w["player_out"])).alias("out_ids"),
         F.transform(wickets, lambda w: w["player_out"]).alias("out_names"),
+        F.transform(wickets, lambda w: w["kind"].isin(*BOWLER_CREDITED_KINDS)).alias("out_credited"),
         F.size(F.filter(wickets, lambda w: w["kind"].isin(*BOWLER_CREDITED_KINDS))).cast("int").alias(
             "credited_wickets"
         ),

@@ -129,11 +129,11 @@ def run_rate_table(spark: SparkSession, root: str, season: int = standings.CURRE
 
 def ingest_schedule_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Current fixture row per match from the saved feeds; writes the schedule and the refused feeds."""
-    from scorebook.session import output_dir
+    from scorebook.session import new_output_dir
     from scorebook.sources import schedule
 
     b = build_for(spark, root)
-    schedule.write_schedule(b.schedule, schedule.quarantined_feeds(b.table("schedule_feed")), output_dir(spark, "feeds"))
+    schedule.write_schedule(b.schedule, schedule.quarantined_feeds(b.table("schedule_feed")), new_output_dir(spark, "feeds"))
     return b.schedule
 
 
@@ -341,16 +341,19 @@ def confidence_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every position of every feature row's vector; null in a league without training rows."""
     from scorebook.operators import models
 
     b = build_for(spark, root)
     enc = b.encoding
+    trained = enc.stats.select("league_id").distinct().withColumn("trained", F.lit(True))
     # Vectors are as wide as the widest league needs; a league's own positions have no gaps.
     w = Window.partitionBy("league_id").orderBy("position")
-    names = models.position_names(enc).where(F.col("name") != "intercept").withColumn("own", F.row_number().over(w) - 1)
+    names = models.position_names(enc, b.training_set.select("league_id").distinct()).where(F.col("name") != "intercept")
+    names = names.withColumn("own", F.row_number().over(w) - 1).join(trained, "league_id", "left")
     long = b.encoded.select(*ROW_KEY, F.posexplode("x").alias("position", "value"))
     return long.join(names, ["league_id", "position"]).select(
-        *ROW_KEY, F.col("own").cast("int").alias("position"), "name", "value")
+        *ROW_KEY, F.col("own").cast("int").alias("position"), "name", F.when(F.col("trained"), F.col("value")).alias("value"))
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -396,10 +399,10 @@ def title_odds(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     ``refused_leagues`` beside the result.
     """
     from scorebook.operators import projection
-    from scorebook.session import output_dir, publish
+    from scorebook.session import new_output_dir, publish
 
     b = build_for(spark, root)
-    refused = publish(projection.small_leagues(b.standings), output_dir(spark, "refused_leagues"))
+    refused = publish(projection.small_leagues(b.standings), new_output_dir(spark, "refused_leagues"))
     if strict and (leagues := sorted(r.league_id for r in refused.collect())):
         raise ValueError(f"leagues with under four teams: {leagues}")
     eligible = b.scenarios.join(refused, "league_id", "left_anti")
@@ -412,10 +415,10 @@ def title_odds(spark: SparkSession, root: str, strict: bool = False) -> DataFram
 def train_and_validate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit on the train window, score the validation season, refit live models and save them all."""
     from scorebook.operators import models
-    from scorebook.session import output_dir, publish
+    from scorebook.session import new_output_dir, publish
 
     b = build_for(spark, root)
-    out = out_dir or output_dir(spark, "models")
+    out = out_dir or new_output_dir(spark, "models")
     valid = b.encoded.where(F.col("season") == 2025)
     pred = models.predict(b.logistic_model, valid).select(
         *ROW_KEY, "team_b", "season", "label", "p",
@@ -439,7 +442,7 @@ def train_and_validate(spark: SparkSession, root: str, out_dir: str | None = Non
 def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Live-model win probabilities, predicted winner, confidence and tier per upcoming fixture."""
     from scorebook.operators.evaluation import confidence_tier
-    from scorebook.session import output_dir, publish
+    from scorebook.session import new_output_dir, publish
 
     b = build_for(spark, root)
     p = b.fixture_predictions
@@ -450,7 +453,38 @@ def score_fixtures(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("p") >= 0.5, F.col("team_a")).otherwise(F.col("team_b")).alias("predicted_winner"),
         conf.alias("confidence"), confidence_tier(conf).alias("tier"),
     )
-    return publish(scored, output_dir(spark, "fixture_predictions"))
+    return publish(scored, new_output_dir(spark, "fixture_predictions"))
+
+
+def save_live_models(spark: SparkSession, root: str, out_dir: str | None = None) -> str:
+    """Fit each league's live model, save it with its encoding and training seasons, and return the folder."""
+    from scorebook.operators import models
+    from scorebook.session import new_output_dir
+
+    b = build_for(spark, root)
+    out = out_dir or new_output_dir(spark, "live_models")
+    models.save_scorer(out, b.live_logistic_model, b.live_encoding, b.live_seasons, {"model": "logistic", "penalty": "l1", "C": 0.1})
+    return out
+
+
+def score_with_saved_models(spark: SparkSession, root: str, models_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the upcoming fixtures of ``root`` with models from :func:`save_live_models`, training nothing.
+
+    Leagues without a model get 0.5 and no training seasons.
+    """
+    from scorebook.operators import models
+    from scorebook.session import new_output_dir, publish
+
+    p = models.Scorer.load(spark, models_dir).score(build_for(spark, root).fixture_features)
+    scored = p.select("league_id", "match_id", "date", "team_a", "team_b", F.col("p").alias("p_a"),
+                      F.when(F.col("p") >= 0.5, F.col("team_a")).otherwise(F.col("team_b")).alias("predicted_winner"),
+                      F.col("first_season").alias("train_start_season"), F.col("last_season").alias("train_end_season"))
+    return publish(scored, out_dir or new_output_dir(spark, "fixture_predictions"))
+
+
+def score_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Save the live models, then forecast the upcoming fixtures from what was saved."""
+    return score_with_saved_models(spark, root, save_live_models(spark, root))
 
 
 def linear_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -567,10 +601,10 @@ def build_dataset(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Documents to published tables: the mirrored training feature table, the match table
     and the data-quality reports, each partitioned by league.  Returns one summary row per league."""
     from scorebook.operators import quality
-    from scorebook.session import output_dir, publish
+    from scorebook.session import new_output_dir, publish
 
     b = build_for(spark, root)
-    out = out_dir or output_dir(spark, "dataset")
+    out = out_dir or new_output_dir(spark, "dataset")
     features = publish(b.training_set, f"{out}/training_set", ["league_id"])
     table = publish(b.match_table, f"{out}/match_table", ["league_id"])
     summary = publish(quality.quality_summary(b.match_docs, b.match_table), f"{out}/quality_summary")
@@ -591,10 +625,10 @@ def build_dataset(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def predict_upcoming(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Train on history, featurise and score upcoming fixtures, explain them, and publish
     standings and title odds.  Returns one summary row per league."""
-    from scorebook.session import output_dir, publish
+    from scorebook.session import new_output_dir, publish
 
     b = build_for(spark, root)
-    out = out_dir or output_dir(spark, "forecast")
+    out = out_dir or new_output_dir(spark, "forecast")
     models_run = train_and_validate(spark, root, f"{out}/models")
     preds = publish(score_fixtures(spark, root), f"{out}/fixture_predictions", ["league_id"])
     reasons = publish(linear_contributions(spark, root), f"{out}/explanations", ["league_id"])
@@ -713,3 +747,67 @@ def bowling_leaders(spark: SparkSession, root: str, season: int = standings.CURR
 
     b = build_for(spark, root)
     return leaders.bowling_leaders(b.bowling_cards, b.deliveries, b.lineups, b.headers, season)
+
+
+# ---------------------------------------------------------------- players across leagues
+
+
+def player_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed name with its known id, kept apart where several players share it."""
+    from scorebook.operators import register
+
+    b = build_for(spark, root)
+    return register.player_registry(b.store, b.lineups)
+
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Every batter's record against every bowler."""
+    from scorebook.operators import register
+
+    return register.batter_bowler_matchups(build_for(spark, root).deliveries)
+
+
+def player_of_match_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What each player of the match did in the match of the award."""
+    from scorebook.operators import register
+
+    b = build_for(spark, root)
+    return register.player_of_match_lines(b.store, b.headers, b.lineups, b.batting_cards, b.bowling_cards)
+
+
+# ---------------------------------------------------------------- trust in the forecasts
+
+
+def fixture_confidence_bands(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Win probability of every upcoming fixture with a 95 % band over resampled training matches."""
+    from scorebook.operators import resampling
+    from scorebook.session import new_output_dir, publish
+
+    b = build_for(spark, root)
+    bands = resampling.confidence_bands(b.weighted_role("live"), b.fixture_features, b.numeric_features)
+    p = b.fixture_predictions.select(*ROW_KEY, "team_b", F.col("p").alias("p_a")).join(bands, ROW_KEY, "left")
+    low, high = F.coalesce("p_low", "p_a"), F.coalesce("p_high", "p_a")  # no training rows: always 0.5
+    rows = p.select("league_id", "match_id", "team_a", "team_b", "p_a", low.alias("p_low"), high.alias("p_high"), ((low < 0.5) & (high > 0.5)).alias("undecided"))
+    return publish(rows, out_dir or new_output_dir(spark, "confidence_bands"))
+
+
+def failure_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rate of walk-forward forecasts by season, venue, team, toss and margin."""
+    from scorebook.operators import backtest, diagnostics
+
+    b = build_for(spark, root)
+    primary = backtest.Candidate("logistic_numeric", "logistic", 2, tuple(b.numeric_features))
+    scored = backtest.score_candidate(primary, *backtest.fold_rows(b.training_set, primary.window))
+    return diagnostics.failure_slices(scored, b.training_set, b.match_table)
+
+
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature family adds to walk-forward accuracy."""
+    from scorebook.operators import diagnostics
+
+    b = build_for(spark, root)
+    family = {r["column"]: r["family"] for r in b.feature_registry.collect()}  # one row for each named column
+    families: dict[str, list[str]] = {}
+    for column in b.toss_numeric_features:
+        families.setdefault(family[column], []).append(column)
+    return diagnostics.feature_ablation(b.training_set, families)

@@ -11,13 +11,12 @@ materialised table instead of re-reading documents.
 from __future__ import annotations
 
 import threading
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import history, ratings, scorecards
-from scorebook.session import cut_lineage, output_dir
+from scorebook.session import cut_lineage, new_output_dir
 from scorebook.sources import match_store
 from scorebook.sources.tables import bounded_broadcast, read_table
 
@@ -48,11 +47,27 @@ def build_for(spark: SparkSession, root: str) -> "LeagueBuild":
 
 
 class LeagueBuild:
-    """Lazily derived, checkpointed intermediate tables for one input folder."""
+    """Lazily derived, checkpointed intermediate tables for one input folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``store`` may stand in for the folder's match documents.  With ``since``, a day for
+    each league, feature rows are derived only for matches from that day on.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: DataFrame | None = None, since: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.since = since
+        if store is not None:
+            self.store = store
+
+    def wanted(self, matches: DataFrame) -> DataFrame:
+        """Dated matches that are to get feature rows."""
+        from pyspark.sql import functions as F
+
+        dated = matches.where(F.col("date").isNotNull())
+        if self.since is None:
+            return dated
+        return dated.join(self.since, "league_id").where(F.col("date") >= F.col("since")).drop("since")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -81,8 +96,7 @@ class LeagueBuild:
     # Match store and per-match tables.
     @cached_property
     def store(self) -> DataFrame:
-        path = output_dir(self.spark, f"match_store/{uuid.uuid4().hex}")  # other builds may still read theirs
-        return match_store.write_store(match_store.current_documents(self.match_docs), path)
+        return match_store.write_store(match_store.current_documents(self.match_docs), new_output_dir(self.spark, "match_store"))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -177,7 +191,7 @@ class LeagueBuild:
         ta = teams.select("league_id", "match_id", F.col("team").alias("team_a"))
         tb = teams.select("league_id", "match_id", F.col("team").alias("team_b"))
         return (
-            self.sides.where(F.col("date").isNotNull())
+            self.wanted(self.sides)
             .join(ta, ["league_id", "match_id", "team_a"], "left_semi")
             .join(tb, ["league_id", "match_id", "team_b"], "left_semi")
         )
@@ -204,12 +218,9 @@ class LeagueBuild:
     @cached_property
     def player_form(self) -> DataFrame:
         """Form of every lineup player of every dated match, before that match."""
-        from pyspark.sql import functions as F
-
         from scorebook.operators import players
 
-        dated = self.sides.where(F.col("date").isNotNull())
-        probes = players.match_probes(dated, self.lineups)
+        probes = players.match_probes(self.wanted(self.sides), self.lineups)
         return cut_lineage(players.player_form(probes, self.career, self.batting_states, self.bowling_states))
 
     @cached_property
@@ -339,6 +350,14 @@ class LeagueBuild:
 
         return models.fit_encoding(self.split.where(F.col("role") == "train"), self.numeric_features)
 
+    @cached_property
+    def live_seasons(self) -> DataFrame:
+        """First and last season of each league's live window."""
+        from pyspark.sql import functions as F
+
+        return self.split.where(F.col("role") == "live").groupBy("league_id").agg(
+            F.min("season").alias("first_season"), F.max("season").alias("last_season"))
+
     @cached_property
     def live_encoding(self):
         from pyspark.sql import functions as F

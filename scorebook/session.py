@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,16 +53,14 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for published tables and models under the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/outputs/{name}"
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A folder of its own for what one run publishes, under the checkpoint folder, so that no run
+    replaces files that an earlier result still reads.  Jobs take ``out_dir`` for tables that are to last."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{name}/{uuid.uuid4().hex}"
 
 
 def publish(df, path: str, partition_by: list[str] | None = None):
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    """Write ``df`` as Parquet to the new folder ``path`` and return the table read back."""
+    w = df.write.partitionBy(*partition_by) if partition_by else df.write
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

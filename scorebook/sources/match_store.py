@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.columns import match_id_from_file, parse_loose_date
 from scorebook.session import publish
+from scorebook.sources.tables import path_exists
 
 STORE_COLUMNS = ("league_id", "match_id", "file_name", "landed_at", "info", "innings", "copies")
 
@@ -147,13 +148,6 @@ def _for_write(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PARTITIONS)
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of landed rows into the store at ``path`` and return the store.
 
@@ -164,7 +158,7 @@ def upsert_store(spark, path: str, batch: DataFrame, batch_id: str) -> DataFrame
     from scorebook.session import cut_lineage
 
     incoming = batch_versions(batch, batch_id)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         _for_write(incoming).write.partitionBy(*PARTITIONS).parquet(path)
         return spark.read.parquet(path)
     store = spark.read.parquet(path)

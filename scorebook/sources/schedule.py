@@ -101,6 +101,6 @@ def upcoming_fixtures(schedule: DataFrame, season: int = 2026, as_of: str = "202
 
 
 def write_schedule(schedule: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write the schedule table (partitioned by league) and the quarantined feed list."""
-    schedule.write.mode("overwrite").partitionBy("league_id").parquet(f"{out_dir.rstrip('/')}/schedule")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    """Write the schedule table (partitioned by league) and the quarantined feed list to a new folder."""
+    schedule.write.partitionBy("league_id").parquet(f"{out_dir.rstrip('/')}/schedule")
+    quarantine.write.parquet(f"{out_dir.rstrip('/')}/quarantine")
