@@ -3,9 +3,12 @@
 Every page is read as a stream of tags and text.  The streams of one host are
 aligned one after another into a wrapper, a regular expression without unions:
 a mismatch makes a part optional, neighbours of equal shape become one repeated
-group, and text becomes a slot.  Each page then gives the text of the slots in
-its article region, or of all its slots outside of menus and the like if it has
-no such region, as pages of one host may come from several templates.
+group, and text becomes a slot.  Text that most pages of a host hold in the same
+place belongs to its template and not to a slot.  Each page then gives the text
+of the slots in its article region, or of all its slots outside of menus and the
+like if it has no such region, as pages of one host may come from several
+templates.  An article region keeps its text even if other pages repeat it, since
+articles are copied too; so does a page that holds nothing but template text.
 
 Defined results: null and empty html give an empty text; pages without a url or
 host share one wrapper; text outside any tag counts as body text.
@@ -17,11 +20,12 @@ import html
 import json
 import re
 from collections.abc import Collection, Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from scorebook.llm.url_filter import host_of
 from scorebook.sources.tables import read_table
@@ -51,6 +55,14 @@ NOT_ARTICLE_NAMES = set(
     " subscribe signup popup modal widget".split()
 )
 
+#: First parts of names like ``comment-list`` and ``cookie_banner``, and whole names of a site's own frame.
+NOT_ARTICLE_PARTS = set(
+    "comment comments cookie cookies consent sidebar related newsletter breadcrumb breadcrumbs navbar advert popup modal".split()
+)
+SITE_NAMES = {f"{a}{b}{c}" for a in ("site", "global", "top") for b in "-_" for c in ("header", "footer", "nav", "menu", "navigation")}
+#: Pages of a host from which text can count as its template.
+TEMPLATE_PAGES = 3
+
 Shape = list  # [name, optional, repeated, children]; a slot for text is named "#"
 
 
@@ -82,7 +94,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
 def _marked(tag: str, attributes: str) -> str:
     """The tag, with ``^`` behind it for a header and ``!`` for what else is not part of an article."""
     names = set() if tag in WHOLE else {n for m in _NAMES.finditer(attributes) for n in " ".join(filter(None, m.groups())).lower().split()}
-    names &= NOT_ARTICLE_NAMES
+    names = {n for n in names if n in NOT_ARTICLE_NAMES | SITE_NAMES or re.split("[-_]", n)[0] in NOT_ARTICLE_PARTS}
     if tag == "header" or names == {"header"} and tag not in NOT_ARTICLE_TAGS:
         return f"{tag}^"
     return f"{tag}!" if names or tag in NOT_ARTICLE_TAGS else tag
@@ -154,11 +166,26 @@ def text_slots(wrapper: list[Shape]) -> list[str]:
     return sorted(slots)
 
 
-def main_text(page: str | None, slots: Collection[str]) -> str:
-    """The text in the slots inside ``article`` or ``main`` if the page fills any of them, else in its other slots."""
+def main_text(page: str | None, slots: Collection[str], template: Collection[int] = ()) -> str:
+    """The text in the slots inside ``article`` or ``main`` if the page fills any of them, else in its other slots
+    but for template text, given by its marks."""
     found = [(path, text) for path, text in blocks(page) if path in slots]
     inside = [text for path, text in found if _region(path.split("/")) is not None]
-    return "\n".join(inside or [text for _, text in found])
+    own = [text for path, text in found if not template or _mark(path, text) not in template]
+    return "\n".join(inside or own or [text for _, text in found])
+
+
+def _mark(path: str, text: str) -> int:
+    """A fingerprint of a text and its place."""
+    return int.from_bytes(blake2b(f"{path}\0{text}".encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def outer_marks(page: str | None) -> list[int]:
+    """Marks of the distinct texts of a page that has no article region; none for other pages."""
+    found = [(path, path.split("/"), text) for path, text in blocks(page)]
+    if any(_region(parts) is not None and not _excluded(parts, _region(parts)) for _, parts, _ in found):
+        return []
+    return sorted({_mark(path, text) for path, parts, text in found if not _excluded(parts)})
 
 
 def _region(path: list[str]) -> int | None:
@@ -176,10 +203,15 @@ def _shape_of(pages: pd.Series) -> pd.Series:
     return pd.Series([json.dumps(shape(p)) for p in pages], dtype=object)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _marks_of(pages: pd.Series) -> pd.Series:
+    return pd.Series([outer_marks(p) for p in pages], dtype=object)
+
+
 @F.pandas_udf(StringType())
-def _text_of(pages: pd.Series, slots: pd.Series) -> pd.Series:
-    wanted = [frozenset(s) if s is not None else frozenset() for s in slots]
-    return pd.Series([main_text(p, w) for p, w in zip(pages, wanted)], dtype=object)
+def _text_of(pages: pd.Series, slots: pd.Series, templates: pd.Series) -> pd.Series:
+    sets = ([frozenset(s) if s is not None else frozenset() for s in column] for column in (slots, templates))
+    return pd.Series([main_text(p, *s) for p, *s in zip(pages, *sets)], dtype=object)
 
 
 def _aligned(shapes: pd.Series) -> str:
@@ -208,9 +240,23 @@ def wrappers(pages: DataFrame, url: str = "url", page: str = "html", parts: int
     return partial.groupBy("host").applyInPandas(aligned, "host string, shape string").select("host", slots("shape").alias("slots"))
 
 
+def templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
+    """``host`` and ``template``, the marks of texts that more than half of its pages without an article region share.
+
+    A host has fewer than twice as many such texts as an average page, so its
+    list is short however many pages it has.
+    """
+    marked = pages.select(host_of(F.col(url)).alias("host"), _marks_of(page).alias("marks")).where(F.size("marks") > 0)
+    # A null stands for the page itself, so one aggregate counts pages and texts.
+    counts = marked.select("host", F.explode(F.concat("marks", F.array(F.lit(None).cast("long")))).alias("mark")).groupBy("host", "mark").count()
+    n_pages = counts.where("mark is null").select("host", F.col("count").alias("n_pages")).where(F.col("n_pages") >= TEMPLATE_PAGES)
+    shared = counts.where("mark is not null").join(n_pages, "host").where(F.col("count") * 2 > F.col("n_pages"))
+    return shared.groupBy("host").agg(F.collect_list("mark").alias("template"))
+
+
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    found = pages.withColumn("host", host_of(F.col("url"))).join(wrappers(pages), "host", "left")
-    text = found.select("page_id", "url", _text_of("html", "slots").alias("text"))
+    found = pages.withColumn("host", host_of(F.col("url"))).join(wrappers(pages).join(templates(pages), "host", "left"), "host", "left")
+    text = found.select("page_id", "url", _text_of("html", "slots", "template").alias("text"))
     return text.withColumn("n_chars", F.char_length("text").cast("long"))

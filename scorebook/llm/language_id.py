@@ -28,11 +28,15 @@ BUCKETS = 1 << 16
 #: Documents of each language that the model is fitted on at most.
 MAX_PER_LANGUAGE = 800
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and signs like ½, which are no letters
 _SLICE = 1 << 19
 _SCALE = 30.0
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
 def ngrams(text: str) -> Iterator[np.ndarray]:
     """Buckets of all n-grams of one to three characters in lower case, a slice of the text at a time."""
     text = f" {text.lower()} "
@@ -55,7 +59,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         total, size = np.zeros(len(self.languages)), 0
         for found in ngrams(text):
@@ -122,7 +126,7 @@ def train(docs: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Language
     if chosen is None:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     sample = known.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")  # max_per_language ids for each language
-    rows = sorted((r.doc_id, r.lang, r.text) for r in sample.toLocalIterator() if _LETTER.search(r.text))
+    rows = sorted((r.doc_id, r.lang, r.text) for r in sample.toLocalIterator() if has_letter(r.text))
     return fit([r[2] for r in rows], [r[1] for r in rows])
 
 

@@ -50,6 +50,32 @@ def test_only_whole_names_exclude_and_never_those_of_a_page_or_article():
     assert he.main_text(page, he.text_slots(he.shape(page))) == "Title\nSubtitle\nText"
 
 
+def test_template_text_is_told_by_the_other_pages_of_a_host(spark, tmp_path):
+    # Invented pages with class names that tell nothing, made up for this test.
+    page = '<body><div class="q1"><ul><li>Start<li>Shop</ul></div><div class="q2"><p>Story {0}</p><p>{1}</p></div><div class="q3">We value your privacy</div></body>'
+    pages = [(i, f"http://a.example/{i}", page.format(i, "Same ending" if i == 1 else f"End {i}")) for i in range(6)]
+    pages += [(10, "http://b.example/", page.format("alone", "end")), (11, "http://b.example/2", "<p>Other</p>")]
+    pages += [(20 + i, "http://c.example/", "<p>A copied page</p>") for i in range(4)]
+    pages += [(30 + i, "http://d.example/", "<article>A copied article</article>") for i in range(4)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    texts = {r.page_id: r.text for r in he.extract_pages(spark, str(tmp_path)).collect()}
+    assert [texts[i] for i in range(6)] == ["Story 0\nEnd 0", "Story 1\nSame ending", *(f"Story {i}\nEnd {i}" for i in range(2, 6))]
+    assert texts[10] == "Start\nShop\nStory alone\nend\nWe value your privacy" and texts[11] == "Other"
+    assert {texts[20 + i] for i in range(4)} == {"A copied page"} and {texts[30 + i] for i in range(4)} == {"A copied article"}
+
+
+def test_compound_names_of_comments_and_site_frames():
+    # An invented page, made up for this test.
+    page = ('<div class="site-header">Site</div><div class="cookie-banner">Cookies</div><article class="no-comments"><div class="post-header">Title</div>'
+            '<p>Text</p><div class="related-posts">More</div><ol class="comment-list"><li>First!</ol></article>')
+    assert he.main_text(page, he.text_slots(he.shape(page))) == "Title\nText"
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert he.extract_pages(spark, str(tmp_path)).count() == 0
+
+
 def test_alignment_makes_optional_and_repeated_parts():
     one, other = he.shape("<article><h1>a</h1><p>b</article>"), he.shape("<article><p>b<p>c<p>d</article>")
     wrapper = he.align(one, other)

@@ -25,3 +25,9 @@ def test_odd_rows(spark, documents):
         rows = [tuple(r.p) for r in docs.orderBy("doc_id").select(li.identify(docs, model)("text").alias("p")).collect()]
         assert rows[0] == rows[1] == rows[-1] == ("und", 0.0)
         assert rows[-2][0] == ("en" if model.languages else "und") and all(0 <= s <= 1 for _, s in rows)
+
+
+def test_signs_are_no_letters():
+    for text in ("²", "½ 3", "", "12_", "٣", "Ⅷ"):
+        assert li.has_letter(text) == any(map(str.isalpha, text))
+    assert li.has_letter("½é") and li.has_letter("漢")
