@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from scorebook.llm.storage import release_memory
+
 #: Bytes of text that are handled at once; a longer text makes a portion of its own.
 PORTION = 1 << 21
 #: Chunks that a worker remembers before it drops the rarer ones, and the longest of them in bytes.
@@ -29,6 +31,7 @@ def portions(batch: pa.RecordBatch, column: str = "text", size: int = PORTION) -
         end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(at, end - at)
         at = end
+    release_memory()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from scorebook.llm.components import components
-from scorebook.llm.storage import written
+from scorebook.llm.storage import release_memory, written
 from scorebook.sources.tables import read_table
 
 WORDS = 5
@@ -99,6 +99,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Ids and texts of a batch, about ``size`` bytes at a time."""
+    release_memory()
     ids, texts, held, at = batch.column("doc_id"), [], 0, 0
     for i, text in enumerate(batch.column("text")):
         texts.append((text.as_py() or "").encode())
@@ -106,6 +107,7 @@ def _portions(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[tuple[pa.A
         if held >= size or i + 1 == len(ids):
             yield ids[at : i + 1], texts
             texts, held, at = [], 0, i + 1
+    release_memory()
 
 
 def _parity(found: np.ndarray, text: np.ndarray, n_texts: int) -> list[np.ndarray]:
@@ -327,7 +329,9 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def are_alike(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array([alike(x.as_py(), y.as_py()) for x, y in zip(one, other, strict=True)], pa.bool_())
+        found = pa.array([alike(x.as_py(), y.as_py()) for x, y in zip(one, other, strict=True)], pa.bool_())
+        release_memory()
+        return found
 
     pairs = written(pairs)
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))

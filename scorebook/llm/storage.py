@@ -1,9 +1,11 @@
-"""Intermediate tables of the corpus jobs, written to the shared folder."""
+"""Intermediate tables of the corpus jobs, written to the shared folder, and the memory of their workers."""
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scorebook.session import checkpoint_dir
@@ -17,3 +19,15 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks and share an executor's memory, and the C
+    library keeps what they free unless it is asked.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
