@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.storage import written
+from scorebook.llm.storage import relieved, written
 from scorebook.sources.tables import read_table
 
 LENGTH = 100
@@ -112,7 +112,7 @@ def _buffers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in relieved(batches):
         if batch.num_rows:
             ids, data, starts, ends = _buffers(batch)
             anchor, rank, doc, first, more = anchored(data, starts, ends)
@@ -124,7 +124,7 @@ SEGMENTS = "anchor long, doc_id long, first int, bytes binary"
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the runs listed for each document."""
-    for batch in batches:
+    for batch in relieved(batches):
         ids, data, starts, _ = _buffers(batch)
         rows = [
             (run["anchor"], ids[doc], run["first"], data[starts[doc] + run["first"] :][: run["more"] + LENGTH].tobytes())
@@ -138,7 +138,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string of the segments, each with its own rank."""
-    for batch in batches:
+    for batch in relieved(batches):
         frame = batch.to_pandas()
         for at in range(0, len(frame), 2000):
             part = frame.iloc[at : at + 2000]
@@ -158,7 +158,7 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read rows in order; keep repeats, and first occurrences whose anchor has other neighbourhoods too."""
     held: pd.DataFrame | None = None  # the last first occurrence, kept until its anchor is known to be shared
     sent = False
-    for batch in batches:
+    for batch in relieved(batches):
         rows = batch.to_pandas()
         done = rows[rows.repeated]
         rows = pd.concat([held, rows[~rows.repeated]]) if held is not None else rows[~rows.repeated]

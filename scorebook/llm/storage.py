@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import uuid
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,3 +32,11 @@ def release_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
     if trim:
         trim(0)
+
+
+def relieved(batches: Iterable) -> Iterator:
+    """The batches of a task; memory that the work on one of them freed goes back before the next one comes."""
+    for batch in batches:
+        yield batch
+        del batch
+        release_memory()

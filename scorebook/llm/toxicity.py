@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.storage import relieved
 from scorebook.llm.subwords import BUCKETS, word_ngrams
 from scorebook.sources.tables import read_table
 
@@ -89,7 +90,7 @@ def informative(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in relieved(batches):
             for y, text in zip(batch.y, batch.text, strict=True):
                 counts[y, word_ngrams(text)] += 1
         bucket = np.flatnonzero(counts.any(0))
@@ -157,7 +158,7 @@ def scorer(spark: SparkSession, model: ToxicityModel):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in relieved(batches):
             yield shared.value.scores(texts)
 
     return score
