@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from scorebook.llm.components import components
-from scorebook.llm.storage import release_memory, written
+from scorebook.llm.storage import release_memory, small_batches, written
 from scorebook.sources.tables import read_table
 
 WORDS = 5
@@ -189,8 +189,9 @@ def frequencies(summaries: DataFrame) -> np.ndarray:
     """The table of counts, less the average and at most 65535, for all documents."""
     sums = summaries.where("block is not null").select("block", "counts").repartition("block").mapInArrow(_totals, "block int, counts binary")
     table = np.zeros(CELLS, np.int64)
-    for row in sums.toLocalIterator():
-        table[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row["counts"], np.uint64)
+    with small_batches(summaries.sparkSession):
+        for row in sums.toLocalIterator():
+            table[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row["counts"], np.uint64)
     return np.clip(table - int(table.mean()), 0, 65535).astype(np.uint16)
 
 

@@ -5,12 +5,32 @@ from __future__ import annotations
 import ctypes
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.session import checkpoint_dir
 
+#: Bytes of rows that a Python worker gets at once; one longer row still comes whole.
+BATCH_BYTES = 8 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Spark jobs started inside send Python workers at most ``BATCH_BYTES`` at a time.
+
+    A batch lies in the executor's JVM and in the worker, so long texts in
+    batches of the usual size would take a large part of an executor's memory.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def written(df: DataFrame) -> DataFrame:
     """``df`` written once as compressed Parquet under the checkpoint folder and read back.
@@ -18,7 +38,8 @@ def written(df: DataFrame) -> DataFrame:
     Like a checkpoint it survives lost executors, and it takes less room.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
