@@ -51,6 +51,13 @@ def fold_rows(features: DataFrame, window: int, first_holdout: int = FIRST_HOLDO
     return train, test
 
 
+def rows_with_history(features: DataFrame, rows: DataFrame, window: int, first_holdout: int = FIRST_HOLDOUT) -> tuple[DataFrame, DataFrame]:
+    """``rows`` tagged with their season as fold, and the ``features`` of the seasons just before, which train it."""
+    test = rows.where(F.col("season") >= first_holdout).withColumn("fold", F.col("season"))
+    train = features.withColumn("fold", F.explode(F.sequence(F.col("season") + 1, F.col("season") + window)))
+    return _weighted(train.join(test.select("league_id", "fold").distinct(), ["league_id", "fold"], "left_semi")), test
+
+
 def _weighted(train: DataFrame) -> DataFrame:
     """Adds ``weight``, which grows with the season within each league and fold."""
     first = train.groupBy("league_id", "fold").agg(F.min("season").alias("_first"))

@@ -793,12 +793,10 @@ def fixture_confidence_bands(spark: SparkSession, root: str, out_dir: str | None
 
 def failure_slices(spark: SparkSession, root: str) -> DataFrame:
     """Hit rate of walk-forward forecasts by season, venue, team, toss and margin."""
-    from scorebook.operators import backtest, diagnostics
+    from scorebook.operators import diagnostics
 
     b = build_for(spark, root)
-    primary = backtest.Candidate("logistic_numeric", "logistic", 2, tuple(b.numeric_features))
-    scored = backtest.score_candidate(primary, *backtest.fold_rows(b.training_set, primary.window))
-    return diagnostics.failure_slices(scored, b.training_set, b.match_table)
+    return diagnostics.failure_slices(b.season_forecasts, b.training_set, b.match_table)
 
 
 def feature_ablation(spark: SparkSession, root: str) -> DataFrame:

@@ -450,6 +450,20 @@ class LeagueBuild:
                                  params={"trees": 300, "depth": 2, "min_leaf": 8}))
         return out
 
+    @cached_property
+    def primary(self):
+        """The model whose forecasts are examined: logistic, on numeric columns, over two seasons."""
+        from scorebook.operators.backtest import Candidate
+
+        return Candidate("logistic_numeric", "logistic", 2, tuple(self.numeric_features))
+
+    @cached_property
+    def season_forecasts(self) -> DataFrame:
+        """The primary model's forecast of every training-set row, from the seasons before it."""
+        from scorebook.operators import backtest
+
+        return backtest.score_candidate(self.primary, *backtest.fold_rows(self.training_set, self.primary.window))
+
     @cached_property
     def walk_forward(self) -> DataFrame:
         from scorebook.operators import backtest
