@@ -71,7 +71,9 @@ def score_candidate(cand: Candidate, train: DataFrame, test: DataFrame,
     block = list(block)
     enc = models.fit_encoding(train, list(cand.features), block, cand.categorical)
     tr, te = cut_lineage(models.encode(train, enc)), cut_lineage(models.encode(test, enc))
-    if cand.model == "logistic":
+    if tr.isEmpty():
+        scored = te.where(F.lit(False)).withColumn("p", F.lit(0.5))
+    elif cand.model == "logistic":
         scored = models.predict(models.fit_block_logistic(tr, block, cand.penalty, cand.c), te, block)
     else:
         scored = trees.predict_trees(trees.fit_trees(tr, cand.model, block, **cand.params), te, cand.model, block)
