@@ -79,3 +79,16 @@ def test_relanded_version_with_another_year_stays_single(spark, tmp_path):
     assert got[0]["landed_at"] == ts(5) and got[0]["dates"] == ["2025-01-01"]
     assert got[0]["match_year"] == 2024  # a match keeps the partition it was first stored in
     assert store.count() == 2
+
+
+def test_documents_are_written_where_they_are_read(spark, tmp_path):
+    docs = spark.range(0, 600, 1, 3).select(
+        (F.col("id") % 2).alias("league_id"), F.col("id").cast("string").alias("match_id"),
+        F.spark_partition_id().alias("task"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    store = match_store.write_store(docs, str(tmp_path / "store"))
+    assert spark.conf.get(setting, None) == before
+    assert sorted(map(tuple, store.collect())) == sorted(map(tuple, docs.collect()))
+    files = store.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks"), F.count_distinct("league_id").alias("leagues"))
+    assert [(r.tasks, r.leagues) for r in files.collect()] == [(1, 1)] * 6
